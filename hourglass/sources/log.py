@@ -63,3 +63,13 @@ def preview(scan: DataFrame, n: int = 10) -> DataFrame:
     A top-k: each task keeps its own first ``n`` and only those are merged.
     """
     return scan.orderBy("topic", "partition", "offset").limit(n)
+
+
+def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
+    """Lay a log table out as ``segments`` Parquet files, a file-backed log.
+
+    A stream over ``path`` then sees the log in several micro-batches
+    (``maxFilesPerTrigger``).  Rows are spread at random, so copies of a
+    position may land in different segments, as redeliveries do.
+    """
+    log.repartition(segments).write.mode("errorifexists").parquet(path)
