@@ -69,7 +69,9 @@ def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
     """Lay a log table out as ``segments`` Parquet files, a file-backed log.
 
     A stream over ``path`` then sees the log in several micro-batches
-    (``maxFilesPerTrigger``).  Rows are spread at random, so copies of a
-    position may land in different segments, as redeliveries do.
+    (``maxFilesPerTrigger``).  Segments follow record time, as a log is
+    appended: each holds a contiguous time range, and a late copy of a
+    position lands in a later segment than the original.
     """
-    log.repartition(segments).write.mode("errorifexists").parquet(path)
+    (log.repartitionByRange(segments, "timestamp", "offset")
+     .write.mode("errorifexists").parquet(path))
