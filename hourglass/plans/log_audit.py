@@ -159,3 +159,18 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return (distinct_positions(tagged.where(F.col("reason").isNotNull()), ["reason", "value"])
             .select(*POSITION, "reason", F.length("value").cast("bigint").alias("size")))
 
+
+
+def fetch_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanned partition split into successive fetches of the client's size."""
+    from hourglass.operators.fetch_plan import fetch_plan
+    from hourglass.operators.common import small_table
+    settings = _settings(spark, data_dir)
+    scan = S.log_scan(_log(spark, data_dir), settings)
+    records = (scan.select("client_id", "topic", "partition", "offset",
+                           F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("size"))
+               .dropDuplicates(["client_id", "topic", "partition", "offset"])
+               .join(small_table(_budgets(settings)
+                                 .withColumnRenamed("fetch_size_bytes", "budget")), "client_id"))
+    return fetch_plan(records).select("client_id", "topic", "partition", "fetch_no",
+                                      "first_offset", "last_offset", "records", "bytes")
