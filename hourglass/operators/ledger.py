@@ -278,3 +278,18 @@ def read_from_offsets(scan: DataFrame, starts: DataFrame) -> DataFrame:
                       "left")
             .where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
             .drop("_t", "_p"))
+
+
+def offset_store_load(writes: DataFrame) -> DataFrame:
+    """Per client and UTC day: writes, nodes written, deletions and untrusted writes.
+
+    Writes whose path does not parse count under a null client.
+    """
+    reasons = quarantine_offset_docs(writes).select("txn_id", F.lit(True).alias("_bad"))
+    w = parsed_writes(writes).join(reasons, "txn_id", "left")
+    return (w.groupBy(F.col("p.client_id").alias("client_id"),
+                      F.to_date("written_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("writes"),
+                 F.count_distinct("node_path").alias("nodes"),
+                 F.count(F.when(F.col("doc").isNull(), 1)).alias("deletes"),
+                 F.count(F.when(F.col("_bad"), 1)).alias("untrusted")))

@@ -137,3 +137,25 @@ def route_hour_grid(records: DataFrame, routes: list[str]) -> DataFrame:
             .distinct().withColumn("written", F.lit(True)))
     return (grid.join(used, ["route", "hour"], "left")
             .select("route", "hour", F.coalesce("written", F.lit(False)).alias("written")))
+
+
+# Files below this size count as small: many of them slow down listing and reading.
+SMALL_FILE_BYTES = 1 << 20
+
+
+def output_file_sizes(listing: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Per route: complete writes, their data files, bytes and small files."""
+    e = parse_entries(listing)
+    files = (e.where(F.col("is_file") & F.col("rest").rlike(r"^/part-[^/]*\.avro$"))
+             .select("hour_dir", "top", "size_bytes"))
+    done = (write_directories(listing).where(F.col("complete"))
+            .select(F.regexp_extract("dir", r"^(.*)/([^/]+)$", 1).alias("hour_dir"),
+                    F.regexp_extract("dir", r"^(.*)/([^/]+)$", 2).alias("top"), "route"))
+    per_route = (files.join(done, ["hour_dir", "top"])
+                 .groupBy("route")
+                 .agg(F.count_distinct("hour_dir", "top").alias("complete_writes"),
+                      F.count(F.lit(1)).alias("data_files"),
+                      F.sum("size_bytes").cast("bigint").alias("data_bytes"),
+                      F.count(F.when(F.col("size_bytes") < small_bytes, 1)).alias("small_files")))
+    return per_route.withColumn("avg_file_bytes",
+                                (F.col("data_bytes") / F.col("data_files")).cast("double"))

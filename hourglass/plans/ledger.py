@@ -135,3 +135,8 @@ def drop_stale(spark: SparkSession, data_dir: str, client_id: str = INGEST_CLIEN
     return (G.read_from_offsets(scan, starts)
             .dropDuplicates(["topic", "partition", "offset"])
             .select("topic", "partition", "offset", "timestamp", "key", "payload"))
+
+
+def offset_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and day: offset-store writes, nodes, deletions, untrusted writes."""
+    return G.offset_store_load(_writes(spark, data_dir))

@@ -56,3 +56,8 @@ def skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which (route, hour) pairs get output at all."""
     records, routes, _ = _routed(spark, data_dir)
     return O.route_hour_grid(records, routes)
+
+
+def output_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: complete writes, data files, bytes and small files."""
+    return O.output_file_sizes(_listing(spark, data_dir))

@@ -140,3 +140,23 @@ def test_offset_json_export_round_trip(spark, sf01):
         suffix = "/process" if r["kind"] == "processed" else ""
         assert r["node_path"].endswith(f"/{r['client_id']}/{r['topic']}{suffix}"
                                        f"/partition-{r['partition']}")
+
+
+def test_offset_store_load_adds_up(spark, sf01):
+    from hourglass.plans import ledger as ledger_q
+    load = ledger_q.offset_store_load(spark, sf01).collect()
+    writes = spark.read.parquet(f"{sf01}/offset_writes.parquet")
+    assert sum(r["writes"] for r in load) == writes.count()
+    assert sum(r["deletes"] for r in load) == writes.where("doc is null").count()
+    assert sum(r["untrusted"] for r in load) == ledger_q.quarantine_offset_docs(spark, sf01).count()
+
+
+def test_route_drop_counts_match_ingestion(spark, sf001, model):
+    from hourglass.plans import routing as routing_q
+    got = routing_q.dropped_types(spark, sf001).collect()
+    routes = model.routes("ingest-hourly")
+    exp = [(t, len(g)) for t, g in group(
+        [r for r in model.scan("ingest-hourly")
+         if r["event"] is not None and r["event"][0] not in routes],
+        lambda r: r["event"][0]).items()]
+    assert multiset(got) == multiset(exp)
