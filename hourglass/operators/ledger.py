@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.offset_store import (FETCHED, PROCESSED, node_path, offset_doc,
                                               parse_node_path, parse_offset_doc)
-from hourglass.operators.common import small_table
+from hourglass.operators.common import offset_stats, small_table
 from hourglass.schemas import PARTITION, POSITION
 
 NODE = ["client_id", "topic", "kind", "partition"]
@@ -247,8 +247,7 @@ def orphan_nodes(ledger: DataFrame, log: DataFrame) -> DataFrame:
 
 def unassigned_partitions(scan: DataFrame, ledger: DataFrame) -> DataFrame:
     """Scanned partitions with records but no stored fetched offset, per client."""
-    pairs = (scan.select("client_id", *POSITION).distinct()
-             .groupBy(*LEDGER_KEY).agg(F.count(F.lit(1)).alias("records")))
+    pairs = offset_stats(scan, LEDGER_KEY).select(*LEDGER_KEY, "records")
     has_fetched = ledger.where(F.col("fetched").isNotNull()).select(*LEDGER_KEY)
     return pairs.join(has_fetched, LEDGER_KEY, "left_anti")
 

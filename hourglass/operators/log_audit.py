@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators import ordered
-from hourglass.operators.common import small_table
+from hourglass.operators.common import offset_stats, small_table
 from hourglass.operators.routing import distinct_positions
 from hourglass.schemas import PARTITION, POSITION
 
@@ -47,8 +47,7 @@ def late_records(log: DataFrame) -> DataFrame:
 
 def partition_skew(log: DataFrame) -> DataFrame:
     """Records per partition, its share of the topic and ratio to the topic mean."""
-    per_part = (log.select(*POSITION).distinct()
-                .groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("records")))
+    per_part = offset_stats(log, PARTITION).select(*PARTITION, "records")
     per_topic = per_part.groupBy("topic").agg(F.sum("records").alias("total"),
                                               F.count(F.lit(1)).alias("parts"))
     return (per_part.join(per_topic, "topic")
@@ -147,10 +146,9 @@ def oversized_records(scan: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def partition_assignment(scan: DataFrame) -> DataFrame:
     """Per client and scanned partition: distinct records, first and last time."""
-    return (scan.groupBy("client_id", *PARTITION)
-            .agg(F.count_distinct("offset").alias("records"),
-                 F.min("timestamp").alias("first_ts"),
-                 F.max("timestamp").alias("last_ts")))
+    stats = offset_stats(scan, ["client_id", *PARTITION],
+                         extra={"first_ts": ("min", "timestamp"), "last_ts": ("max", "timestamp")})
+    return stats.select("client_id", *PARTITION, "records", "first_ts", "last_ts")
 
 
 def fetched_offsets(scan: DataFrame) -> DataFrame:

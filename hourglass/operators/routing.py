@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.avro import PERMISSIVE, decode_column, summary_column
-from hourglass.operators.common import spread
+from hourglass.operators.common import offset_stats, spread
 from hourglass.schemas import PAYLOAD_AVRO_SCHEMA, POSITION
 
 
@@ -121,10 +121,9 @@ def route_counts(records: DataFrame) -> DataFrame:
 
 def routed_last_offsets(routed_rows: DataFrame) -> DataFrame:
     """Per (route, topic, partition): delivered rows, distinct records, last offset."""
-    return (routed_rows.groupBy("route", "topic", "partition")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("offset").alias("records"),
-                 F.max("offset").alias("last_offset")))
+    stats = offset_stats(routed_rows, ["route", "topic", "partition"])
+    return stats.select("route", "topic", "partition", "rows", "records",
+                        F.col("max_offset").alias("last_offset"))
 
 
 def misrouted(records: DataFrame) -> DataFrame:
@@ -169,12 +168,12 @@ def hourly_route_volume(records: DataFrame) -> DataFrame:
                  F.count_distinct("key").alias("keys")))
 
 
-def progress_groups(records: DataFrame, client_id: str) -> DataFrame:
-    """Routed records grouped under (event type, client, topic, partition)."""
-    return (records.groupBy("route", "topic", "partition")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.min("offset").alias("min_offset"),
-                 F.max("offset").alias("max_offset"))
+def progress_groups(routed_rows: DataFrame, client_id: str) -> DataFrame:
+    """Routed records grouped under (event type, client, topic, partition).
+
+    ``routed_rows`` may hold repeated deliveries; records count positions.
+    """
+    return (offset_stats(routed_rows, ["route", "topic", "partition"])
             .withColumn("client_id", F.lit(client_id))
             .withColumn("label", F.concat_ws(":", "route", "client_id", "topic",
                                              F.col("partition").cast("string")))

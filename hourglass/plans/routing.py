@@ -118,7 +118,8 @@ def hourly_route_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed records grouped under the progress key."""
-    return R.progress_groups(_routed_records(spark, data_dir), INGEST_CLIENT)
+    scan, routes = _scan_and_routes(spark, data_dir)
+    return R.progress_groups(R.route_events(scan, routes, "payload").routed, INGEST_CLIENT)
 
 
 def latest_per_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.common import small_table
+from hourglass.operators.common import offset_stats, small_table
 from hourglass.sources.settings import assignments
 
 
@@ -37,12 +37,11 @@ def log_bounds(log: DataFrame) -> DataFrame:
     ``records`` counts distinct offsets, ``missing`` the offsets absent inside
     the retained range.  Repeated deliveries count once.
     """
-    return (log.groupBy("topic", "partition")
-            .agg(F.min("offset").alias("earliest"),
-                 (F.max("offset") + 1).alias("log_end"),
-                 F.count_distinct("offset").alias("records"))
-            .withColumn("missing", F.col("log_end") - F.col("earliest") - F.col("records"))
-            .select("topic", "partition", "earliest", "log_end", "records", "missing"))
+    stats = offset_stats(log, ["topic", "partition"])
+    return stats.select("topic", "partition", F.col("min_offset").alias("earliest"),
+                        (F.col("max_offset") + 1).alias("log_end"), "records",
+                        (F.col("max_offset") + 1 - F.col("min_offset") - F.col("records"))
+                        .alias("missing"))
 
 
 def union_streams(*frames: DataFrame) -> DataFrame:
