@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import ledger as G
 from hourglass.operators import routing as R
+from hourglass.session import new_work_dir
+from hourglass.sinks.ledger_store import PROCESSED, LedgerStore
 from hourglass.sources.log import log_scan
 from hourglass.sources.settings import assignments, routes_of
 from hourglass.sources.tables import (CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
@@ -52,7 +54,17 @@ def offset_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_offset_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.quarantine_offset_docs(_writes(spark, data_dir))
+    """Untrusted offset-store writes with their reason, kept in a side table.
+
+    The writes are stored whole (document included) below the checkpoint
+    root and the report is read back from there.
+    """
+    writes = _writes(spark, data_dir)
+    bad = G.quarantine_offset_docs(writes).join(writes.select("txn_id", "doc", "written_at"),
+                                                "txn_id")
+    side_table = new_work_dir(spark, "quarantined-offset-docs")
+    bad.write.mode("errorifexists").parquet(side_table)
+    return spark.read.parquet(side_table).select("txn_id", "node_path", "reason")
 
 
 def record_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +96,14 @@ def advance_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = R.route_events(scan, routes_of(settings, INGEST_CLIENT), "payload").routed
     batch_max = routed.groupBy("topic", "partition").agg(F.max("offset").alias("batch_max"))
     stored = _ledger(spark, data_dir).where(F.col("client_id") == INGEST_CLIENT)
-    return G.advance_processed(stored, batch_max, INGEST_CLIENT)
+    advanced = G.advance_processed(stored, batch_max, INGEST_CLIENT)
+    # the moved offsets go to a ledger below the checkpoint root, as the job would store them
+    store = LedgerStore(spark, new_work_dir(spark, "advanced-ledger"))
+    store.append(PROCESSED, 0, 0, advanced.where(F.col("replaced")).select(
+        "client_id", "topic", "partition", F.col("new_processed").alias("offset"),
+        F.lit(None).cast("string").alias("broker_host"),
+        F.lit(None).cast("int").alias("broker_port")))
+    return advanced
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from hourglass.operators import leaders as L
 from hourglass.operators import log_audit as A
 from hourglass.operators.routing import distinct_positions
 from hourglass.schemas import POSITION
+from hourglass.session import new_work_dir
 from hourglass.sources import log as S
 from hourglass.sources.settings import assignments, validate_settings
 from hourglass.sources.tables import (CONSUMER_SETTINGS, LEADER_CHANGES, LOG_RECORDS,
@@ -149,15 +150,22 @@ def log_scan_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records whose payload is null, empty or undecodable."""
+    """Distinct records whose payload is null, empty or undecodable.
+
+    The records are written with their raw bytes to a side table below the
+    checkpoint root, and read back from it.
+    """
     from hourglass.operators.routing import with_summary
     log = _log(spark, data_dir)
     reason = (F.when(F.col("value").isNull(), "null")
               .when(F.length("value") == 0, "empty")
               .when(F.col("event_type").isNull(), "undecodable"))
     tagged = with_summary(log, "value").withColumn("reason", reason)
-    return (distinct_positions(tagged.where(F.col("reason").isNotNull()), ["reason", "value"])
-            .select(*POSITION, "reason", F.length("value").cast("bigint").alias("size")))
+    bad = (distinct_positions(tagged.where(F.col("reason").isNotNull()), ["reason", "value"])
+           .select(*POSITION, "reason", F.length("value").cast("bigint").alias("size"), "value"))
+    side_table = new_work_dir(spark, "quarantined-payloads")
+    bad.write.mode("errorifexists").parquet(side_table)
+    return spark.read.parquet(side_table).select(*POSITION, "reason", "size")
 
 
 
