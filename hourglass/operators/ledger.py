@@ -176,9 +176,10 @@ def reset_out_of_range(resume: DataFrame, bounds: DataFrame, positions: DataFram
     jumps = small_table(r.where(F.col("start_latest") > ns)
                         .select(*LEDGER_KEY, F.col("next_start").alias("_from"),
                                 F.col("start_latest").alias("_to")))
-    skipped = (positions.select(*POSITION).distinct().join(jumps, PARTITION)
-               .where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_to")))
-               .groupBy(*LEDGER_KEY).agg(F.count(F.lit(1)).alias("skipped")))
+    in_jump = (positions.select(*POSITION).join(jumps, PARTITION)
+               .where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_to"))))
+    skipped = offset_stats(in_jump, LEDGER_KEY).select(*LEDGER_KEY,
+                                                       F.col("records").alias("skipped"))
     return (r.join(skipped, LEDGER_KEY, "left")
             .select(*LEDGER_KEY, "next_start", "earliest", "log_end", "in_range",
                     "start_latest", "start_earliest",
@@ -199,20 +200,17 @@ def advance_processed(stored: DataFrame, batch_max: DataFrame, client_id: str) -
                     F.coalesce(m > s, s.isNull() & m.isNotNull()).alias("replaced")))
 
 
-def _distinct_offsets(log: DataFrame) -> DataFrame:
-    return log.select(*POSITION, "timestamp").dropDuplicates(POSITION)
-
-
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Records after each consumer's processed position and the oldest of them."""
     bounds = partition_firsts(log)
     rows = ledger.join(bounds, PARTITION)
     cuts = small_table(rows.select(*LEDGER_KEY, "processed"))
-    behind = (_distinct_offsets(log).join(cuts, PARTITION)
-              .where(F.col("processed").isNull() | (F.col("offset") > F.col("processed")))
-              .groupBy(*LEDGER_KEY)
-              .agg(F.count(F.lit(1)).alias("lag_records"),
-                   F.min("timestamp").alias("oldest_unprocessed")))
+    after = (log.select(*POSITION, "timestamp").join(cuts, PARTITION)
+             .where(F.col("processed").isNull() | (F.col("offset") > F.col("processed"))))
+    behind = (offset_stats(after, LEDGER_KEY,
+                           extra={"oldest_unprocessed": ("min", "timestamp")})
+              .select(*LEDGER_KEY, F.col("records").alias("lag_records"),
+                      "oldest_unprocessed"))
     return (rows.join(behind, LEDGER_KEY, "left")
             .select(*LEDGER_KEY, "processed", "log_end",
                     F.coalesce("lag_records", F.lit(0)).cast("bigint").alias("lag_records"),
@@ -230,9 +228,10 @@ def replay_window(ledger: DataFrame, log: DataFrame) -> DataFrame:
     windows = small_table(rows.where(F.col("fetched") >= F.col("replay_from"))
                           .select(*LEDGER_KEY, F.col("replay_from").alias("_from"),
                                   F.col("fetched").alias("_to")))
-    counted = (log.select(*POSITION).distinct().join(windows, PARTITION)
-               .where((F.col("offset") >= F.col("_from")) & (F.col("offset") <= F.col("_to")))
-               .groupBy(*LEDGER_KEY).agg(F.count(F.lit(1)).alias("replay_records")))
+    inside = (log.select(*POSITION).join(windows, PARTITION)
+              .where((F.col("offset") >= F.col("_from")) & (F.col("offset") <= F.col("_to"))))
+    counted = offset_stats(inside, LEDGER_KEY).select(*LEDGER_KEY,
+                                                      F.col("records").alias("replay_records"))
     return (rows.join(counted, LEDGER_KEY, "left")
             .select(*LEDGER_KEY, "fetched", "processed", "replay_from",
                     F.coalesce("replay_records", F.lit(0)).cast("bigint").alias("replay_records")))
