@@ -21,13 +21,13 @@ from hourglass.session import new_work_dir
 from hourglass.sinks import files
 from hourglass.sinks.avro import payload_columns, read_avro, write_avro
 from hourglass.sinks.ledger_store import LedgerStore
-from hourglass.sources.log import log_scan, write_log_segments
-from hourglass.sources.settings import routes_of, settings_row
+from hourglass.sources.log import log_scan, preview, write_log_segments
+from hourglass.sources.settings import routes_of, settings_row, validate_settings
 from hourglass.sources.tables import (CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
                                       OUT_LISTING, read_log_stream, read_table)
 from hourglass.streaming.dedup import first_deliveries
 from hourglass.streaming.ingest import IngestConfig, IngestJob, StopRequested, read_committed
-from hourglass.streaming.micro_batches import run_micro_batches
+from hourglass.streaming.micro_batches import console_preview, run_micro_batches
 
 INGEST_CLIENT = "ingest-hourly"
 SEGMENTS = 4
@@ -40,7 +40,12 @@ def _stage_log(spark: SparkSession, data_dir: str, work: str, segments: int = SE
 
 
 def _ingest_config(spark, data_dir, work, client_id=INGEST_CLIENT) -> IngestConfig:
+    """The client's job configuration, after its settings pass validation."""
     settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
+    check = (validate_settings(settings.where(F.col("client_id") == client_id),
+                               read_table(spark, data_dir, LOG_RECORDS)).collect())
+    if not check or not check[0]["valid"]:
+        raise ValueError(f"settings of {client_id} are invalid: {check}")
     row = settings_row(settings, client_id)
     return IngestConfig(
         client_id=client_id,
@@ -156,6 +161,20 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def preview_records(spark: SparkSession, data_dir: str, client_id: str = "receiver-preview",
+                    rows: int = 10) -> DataFrame:
+    """The receiver demo: print the first rows of each micro-batch of the
+    client's stream, and return the first rows of the whole stream in log order."""
+    work = new_work_dir(spark, "preview")
+    scan, _ = _client_stream(spark, data_dir, work, client_id)
+    console_preview(scan.select("topic", "partition", "offset", "key", "payload", "client_id"),
+                    f"{work}/checkpoint", rows).awaitTermination()
+    settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
+    table = log_scan(read_table(spark, data_dir, LOG_RECORDS), settings, client_id)
+    return preview(table, rows).select("topic", "partition", "offset", "key", "payload",
+                                       "client_id")
+
+
 def micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the log stream: rows, positions and offset range seen."""
     work = new_work_dir(spark, "micro-batches")

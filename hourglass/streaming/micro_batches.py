@@ -36,7 +36,7 @@ def console_preview(stream: DataFrame, checkpoint: str, rows: int = 10,
                     interval_ms: int | None = None) -> StreamingQuery:
     """Print the first ``rows`` records of each micro-batch to the console."""
     writer = (stream.writeStream.format("console").option("numRows", str(rows))
-              .option("truncate", "false").option("checkpointLocation", checkpoint))
+              .option("truncate", "true").option("checkpointLocation", checkpoint))
     if interval_ms:
         writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
     else:
