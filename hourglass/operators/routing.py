@@ -152,10 +152,13 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
 
 def inner_type_counts(flat: DataFrame) -> DataFrame:
-    """Items and distinct records per (route, inner item type)."""
-    return (flat.groupBy("route", "item_type")
-            .agg(F.count(F.lit(1)).alias("items"),
-                 F.count_distinct("topic", "partition", "offset").alias("records")))
+    """Items and distinct records per (route, inner item type).
+
+    Item rows are counted and their records' offsets gathered in bitmaps on
+    each task, so the shuffle does not carry one row per item.
+    """
+    stats = offset_stats(flat, ["route", "item_type"])
+    return stats.select("route", "item_type", F.col("rows").alias("items"), "records")
 
 
 def hourly_route_volume(records: DataFrame) -> DataFrame:
