@@ -58,7 +58,7 @@ def _ingest_config(spark, data_dir, work, client_id=INGEST_CLIENT) -> IngestConf
 
 
 def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None = None,
-               segments: int = SEGMENTS):
+               segments: int = SEGMENTS, layout: str = "batch"):
     """Run the ingestion job over the log, stopping it at each of ``stops``.
 
     ``stops`` lists (batch_id, step) points; at each the job is stopped and
@@ -68,6 +68,7 @@ def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None =
     work = work or new_work_dir(spark, "ingest")
     log_path = _stage_log(spark, data_dir, work, segments)
     config = _ingest_config(spark, data_dir, work)
+    config.layout = layout
     pending = set(stops)
 
     def hook(batch_id: int, step: str) -> None:

@@ -39,9 +39,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def delete_own(spark: SparkSession, path: str, created: set[str]) -> bool:
-    """Delete ``path`` recursively, only if this run created it."""
-    if path not in created:
-        raise ValueError(f"refusing to delete {path!r}: not created by this run")
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.delete(p, True))
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Directories matching a glob pattern (empty if none)."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [s.getPath().toString() for s in found if s.isDirectory()]

@@ -160,3 +160,63 @@ def test_route_drop_counts_match_ingestion(spark, sf001, model):
          if r["event"] is not None and r["event"][0] not in routes],
         lambda r: r["event"][0]).items()]
     assert multiset(got) == multiset(exp)
+
+
+def _listing(spark, root):
+    """The output tree below ``root`` as a listing table (path, is_file, size, time)."""
+    import datetime as dt
+    import os
+    rows = []
+    for folder, dirs, names in os.walk(root):
+        for d in dirs:
+            p = os.path.join(folder, d)
+            rows.append((p, False, None, dt.datetime.utcfromtimestamp(os.path.getmtime(p))))
+        for n in names:
+            p = os.path.join(folder, n)
+            rows.append((p, True, os.path.getsize(p),
+                         dt.datetime.utcfromtimestamp(os.path.getmtime(p))))
+    return spark.createDataFrame(rows, "path string, is_file boolean, size_bytes bigint, "
+                                       "modified_at timestamp")
+
+
+@pytest.fixture(scope="module")
+def short_log(sf01, tmp_path_factory):
+    """The first six hours of the sf0.01 log with its consumer settings.
+
+    The hourly layout writes once per route and hour, so a short span keeps
+    the number of writes small.
+    """
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    folder = tmp_path_factory.mktemp("short-log")
+    log = pq.read_table(f"{sf01}/log_records.parquet")
+    start = pc.min(log["timestamp"]).as_py()
+    import datetime as dt
+    import pyarrow as pa
+    cut = pa.scalar(start + dt.timedelta(hours=6), type=log["timestamp"].type)
+    log = log.filter(pc.less(log["timestamp"], cut))
+    pq.write_table(log, f"{folder}/log_records.parquet")
+    pq.write_table(pq.read_table(f"{sf01}/consumer_settings.parquet"),
+                   f"{folder}/consumer_settings.parquet")
+    return str(folder)
+
+
+def test_hourly_layout_job_with_restarts(spark, short_log):
+    from hourglass.operators.output_tree import output_hour_inventory, sweep_incomplete
+    from hourglass.streaming.ingest import read_committed_hourly
+    model = LogModel(short_log)
+    stops = [(0, "written"), (1, "processed"), (3, "written")]
+    config, restarts = stream_q.run_ingest(spark, short_log, stops, layout="hourly")
+    assert restarts == len(stops)
+    got = read_committed_hourly(spark, config.output_root, config.ledger_root, config.client_id)
+    assert multiset(got.collect()) == multiset(expected_output(model))
+    # every stopped write is complete on disk but named by no commit
+    swept = IngestJob(spark, config, lambda: None).sweep().collect()
+    assert {r["batch_id"] for r in swept} == {0, 1, 3}
+    assert all(r["complete"] for r in swept)
+    listing = _listing(spark, config.output_root)
+    writes = sweep_incomplete(listing).collect()
+    assert writes and all(r["action"] == "keep" for r in writes)
+    inventory = output_hour_inventory(listing).collect()
+    hours = {(r["route"], r["timestamp"].strftime("%Y/%m/%d/%H")) for r in model.routed()}
+    assert {(r["route"], r["hour"]) for r in inventory} == hours
