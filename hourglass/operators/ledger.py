@@ -139,7 +139,7 @@ def resume_offsets(ledger: DataFrame, bounds: DataFrame, assigned: DataFrame) ->
     Rows: each assigned (topic, partition < partition_count) that has log
     records or a ledger row for the client.  ``inclusive_start``: earliest
     without a fetched offset, fetched without a processed one, else the lower
-    of the two (the original consumer's rule, which repeats the last record).
+    of the two (restarting at the last record seen, so one record repeats).
     ``next_start``: processed + 1, else earliest.
     """
     a = small_table(assigned.select("client_id", "topic", "partition_count"))

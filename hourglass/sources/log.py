@@ -70,7 +70,7 @@ def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
     A stream over ``path`` then sees the log in several micro-batches
     (``maxFilesPerTrigger``).  Segments follow record time, as a log is
     appended: each holds a contiguous time range, and a late copy of a
-    position lands in a later segment than the original.
+    position lands in a later segment than its first delivery.
     """
     (log.repartitionByRange(segments, "timestamp", "offset")
      .write.mode("errorifexists").parquet(path))

@@ -40,7 +40,7 @@ def resumed(spark):
         "topic string, partition int, offset bigint")
     resume = resume_offsets(ledger, bounds, assigned)
     rows = {r["partition"]: r for r in resume.collect()}
-    # the original consumer resets its inclusive start
+    # the reset policies apply to the inclusive start here
     inclusive = resume.withColumn("next_start", F.col("inclusive_start"))
     reset = {r["partition"]: r for r in reset_out_of_range(inclusive, bounds, positions).collect()}
     return names, rows, reset
