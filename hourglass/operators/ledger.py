@@ -127,9 +127,14 @@ def offset_json_export(writes: DataFrame) -> DataFrame:
 
 
 def partition_firsts(log: DataFrame) -> DataFrame:
-    """Lowest offset and log end per partition present in the log."""
-    return log.groupBy(*PARTITION).agg(F.min("offset").alias("earliest"),
-                                       (F.max("offset") + 1).alias("log_end"))
+    """Lowest offset and log end per partition present in the log.
+
+    One row per partition, so it is materialised once (size-checked) and
+    reused: every rule below joins against it without another pass over the
+    log.
+    """
+    return small_table(log.groupBy(*PARTITION).agg(F.min("offset").alias("earliest"),
+                                                   (F.max("offset") + 1).alias("log_end")))
 
 
 def resume_offsets(ledger: DataFrame, bounds: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -200,9 +205,9 @@ def advance_processed(stored: DataFrame, batch_max: DataFrame, client_id: str) -
                     F.coalesce(m > s, s.isNull() & m.isNotNull()).alias("replaced")))
 
 
-def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
+def consumer_lag(ledger: DataFrame, log: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Records after each consumer's processed position and the oldest of them."""
-    bounds = partition_firsts(log)
+    bounds = partition_firsts(log) if bounds is None else bounds
     rows = ledger.join(bounds, PARTITION)
     cuts = small_table(rows.select(*LEDGER_KEY, "processed"))
     after = (log.select(*POSITION, "timestamp").join(cuts, PARTITION)
@@ -217,9 +222,9 @@ def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
                     "oldest_unprocessed"))
 
 
-def replay_window(ledger: DataFrame, log: DataFrame) -> DataFrame:
+def replay_window(ledger: DataFrame, log: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Records fetched but not processed, which a restart must redeliver."""
-    bounds = partition_firsts(log)
+    bounds = partition_firsts(log) if bounds is None else bounds
     rows = (ledger.where(F.col("fetched").isNotNull())
             .join(bounds.select(*PARTITION, "earliest"), PARTITION, "left")
             .withColumn("replay_from", F.when(F.col("processed").isNotNull(),

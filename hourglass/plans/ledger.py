@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import ledger as G
 from hourglass.operators import routing as R
+from hourglass.operators.common import small_table
 from hourglass.session import new_work_dir
 from hourglass.sinks.ledger_store import PROCESSED, LedgerStore
 from hourglass.sources.log import log_scan
@@ -34,7 +35,8 @@ def _settings(spark, data_dir):
 
 
 def _ledger(spark, data_dir):
-    return G.ledger_scan(_writes(spark, data_dir))
+    """Current positions, one row per client partition, materialised once."""
+    return small_table(G.ledger_scan(_writes(spark, data_dir)))
 
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
