@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.avro import PERMISSIVE
 from hourglass.operators import output_tree as O
 from hourglass.operators.ledger import advance_processed, ledger_scan
-from hourglass.operators.routing import routed_events, routed_records, route_of, with_summary
+from hourglass.operators.routing import routed_events, routed_records
 from hourglass.session import new_work_dir
 from hourglass.sinks import files
 from hourglass.sinks.avro import payload_columns, read_avro, write_avro
@@ -25,7 +25,7 @@ from hourglass.sources.log import log_scan, preview, write_log_segments
 from hourglass.sources.settings import routes_of, settings_row, validate_settings
 from hourglass.sources.tables import (CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
                                       OUT_LISTING, read_log_stream, read_table)
-from hourglass.streaming.dedup import first_deliveries
+from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
 from hourglass.streaming.ingest import IngestConfig, IngestJob, StopRequested, read_committed
 from hourglass.streaming.micro_batches import console_preview, run_micro_batches
 
@@ -126,40 +126,19 @@ def _client_stream(spark, data_dir, work, client_id=INGEST_CLIENT):
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct routed records and last offsets per route, from a stream."""
     work = new_work_dir(spark, "route-counts")
-    scan, routes = _client_stream(spark, data_dir, work)
-    routed = (with_summary(first_deliveries(scan), "payload")
-              .withColumn("route", route_of(F.col("event_type"), routes))
-              .where(F.col("route").isNotNull()))
-    counts = routed.groupBy("route", "topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset"))
-    out = f"{work}/counts"
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}")
-    query = (counts.writeStream.outputMode("complete")
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .foreachBatch(save).trigger(availableNow=True).start())
-    query.awaitTermination()
-    table = spark.read.parquet(out)
-    last = table.agg(F.max("batch_id")).collect()[0][0]
-    return (table.where(F.col("batch_id") == last).groupBy("route")
-            .agg(F.sum("records").cast("bigint").alias("records"),
-                 F.sum("last_offset").cast("bigint").alias("last_offset_sum")))
+    settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
+    log_path = _stage_log(spark, data_dir, work)
+    run_route_counts(spark, log_path, settings, INGEST_CLIENT,
+                     routes_of(settings, INGEST_CLIENT), f"{work}/checkpoint", f"{work}/counts")
+    return current_route_counts(spark, f"{work}/counts")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log position once, from a stream whose copies arrive in any batch."""
     work = new_work_dir(spark, "dedup")
     log_path = _stage_log(spark, data_dir, work)
-    stream = read_log_stream(spark, log_path, 1)
-    out = f"{work}/positions"
-    query = (first_deliveries(stream)
-             .select("topic", "partition", "offset", "timestamp", "key", "value")
-             .writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    run_stream_dedup(spark, log_path, f"{work}/checkpoint", f"{work}/positions")
+    return spark.read.parquet(f"{work}/positions")
 
 
 def preview_records(spark: SparkSession, data_dir: str, client_id: str = "receiver-preview",

@@ -220,3 +220,31 @@ def test_hourly_layout_job_with_restarts(spark, short_log):
     inventory = output_hour_inventory(listing).collect()
     hours = {(r["route"], r["timestamp"].strftime("%Y/%m/%d/%H")) for r in model.routed()}
     assert {(r["route"], r["hour"]) for r in inventory} == hours
+
+
+def test_stream_jobs_continue_after_restart(spark, sf001, model, tmp_path):
+    """Half the segments, stop, the rest, restart on the same checkpoint."""
+    import shutil
+    from hourglass.sources.log import write_log_segments
+    from hourglass.sources.tables import read_table
+    from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    write_log_segments(read_table(spark, sf001, "log_records"), staged, 4)
+    segments = sorted(p for p in __import__("os").listdir(staged) if p.endswith(".parquet"))
+    __import__("os").makedirs(live)
+    settings = read_table(spark, sf001, "consumer_settings")
+    routes = model.routes("ingest-hourly")
+    for part in (segments[:2], segments[2:]):
+        for name in part:
+            shutil.copy(f"{staged}/{name}", f"{live}/{name}")
+        run_route_counts(spark, live, settings, "ingest-hourly", routes,
+                         str(tmp_path / "ck-counts"), str(tmp_path / "counts"))
+        run_stream_dedup(spark, live, str(tmp_path / "ck-dedup"), str(tmp_path / "dedup"))
+    got = current_route_counts(spark, str(tmp_path / "counts")).collect()
+    exp = []
+    for route, g in group(model.routed(), lambda r: r["route"]).items():
+        last = group(g, lambda r: (r["topic"], r["partition"]))
+        exp.append((route, len(g), sum(max(r["offset"] for r in rs) for rs in last.values())))
+    assert multiset(got) == multiset(exp)
+    positions = spark.read.parquet(str(tmp_path / "dedup")).select("topic", "partition", "offset")
+    assert positions.count() == positions.distinct().count() == len(model.distinct(model.log))
