@@ -170,11 +170,11 @@ def _listing(spark, root):
     for folder, dirs, names in os.walk(root):
         for d in dirs:
             p = os.path.join(folder, d)
-            rows.append((p, False, None, dt.datetime.utcfromtimestamp(os.path.getmtime(p))))
+            rows.append((p, False, None, dt.datetime.fromtimestamp(os.path.getmtime(p), dt.UTC).replace(tzinfo=None)))
         for n in names:
             p = os.path.join(folder, n)
             rows.append((p, True, os.path.getsize(p),
-                         dt.datetime.utcfromtimestamp(os.path.getmtime(p))))
+                         dt.datetime.fromtimestamp(os.path.getmtime(p), dt.UTC).replace(tzinfo=None)))
     return spark.createDataFrame(rows, "path string, is_file boolean, size_bytes bigint, "
                                        "modified_at timestamp")
 
