@@ -26,8 +26,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Tables hold UTC instants and every hour and day the library cuts (output
+    hours, daily counts, hour directories) is a UTC hour or day, which Spark's
+    date functions compute in the session time zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; the log and listing are read with their fixed schemas."""
+    """Read one table; the log and listing are read with their fixed schemas.
+
+    The session time zone is pinned to UTC first (see ``use_utc``).
+    """
+    use_utc(spark)
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
@@ -41,6 +56,7 @@ def read_log_stream(spark: SparkSession, path: str,
     Segments are picked up in modification-time order; each micro-batch takes
     at most ``max_files_per_trigger`` new segment files.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -195,3 +195,15 @@ def test_advance_processed(spark, case):
         replaced = b is not None and (s is None or b > s)
         exp.append(("ingest-hourly", k[0], k[1], s, b, new, replaced))
     assert multiset(got) == multiset(exp)
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, sf01):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    got = routing_q.hourly_route_volume(spark, sf01).collect()
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    m = LogModel(sf01)
+    exp = {}
+    for r in m.routed():
+        k = (r["route"], r["timestamp"].replace(minute=0, second=0, microsecond=0))
+        exp[k] = exp.get(k, 0) + 1
+    assert {(r["route"], r["hour"]): r["records"] for r in got} == exp
