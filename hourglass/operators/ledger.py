@@ -17,6 +17,7 @@ from hourglass.functions.offset_store import (FETCHED, PROCESSED, node_path, off
                                               parse_node_path, parse_offset_doc)
 from hourglass.operators.common import offset_stats, small_table
 from hourglass.schemas import PARTITION, POSITION
+from hourglass.sources.log import assign_partitions, read_partitions
 
 NODE = ["client_id", "topic", "kind", "partition"]
 LEDGER_KEY = ["client_id", "topic", "partition"]
@@ -249,9 +250,10 @@ def orphan_nodes(ledger: DataFrame, log: DataFrame) -> DataFrame:
         *LEDGER_KEY, "fetched", "processed")
 
 
-def unassigned_partitions(scan: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Scanned partitions with records but no stored fetched offset, per client."""
-    pairs = offset_stats(scan, LEDGER_KEY).select(*LEDGER_KEY, "records")
+def unassigned_partitions(log: DataFrame, settings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Read partitions with records but no stored fetched offset, per consumer."""
+    per = offset_stats(read_partitions(log, settings), PARTITION).select(*PARTITION, "records")
+    pairs = assign_partitions(per, settings).select(*LEDGER_KEY, "records")
     has_fetched = ledger.where(F.col("fetched").isNotNull()).select(*LEDGER_KEY)
     return pairs.join(has_fetched, LEDGER_KEY, "left_anti")
 

@@ -13,6 +13,8 @@ from hourglass.operators import ordered
 from hourglass.operators.common import offset_stats, small_table
 from hourglass.operators.routing import distinct_positions
 from hourglass.schemas import PARTITION, POSITION
+from hourglass.sources.log import assign_partitions, read_partitions
+from hourglass.sources.settings import assignments
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
@@ -144,34 +146,48 @@ def oversized_records(scan: DataFrame, budgets: DataFrame) -> DataFrame:
                     F.col("fetch_size_bytes").cast("int").alias("budget")))
 
 
-def partition_assignment(scan: DataFrame) -> DataFrame:
-    """Per client and scanned partition: distinct records, first and last time."""
-    stats = offset_stats(scan, ["client_id", *PARTITION],
+def partition_assignment(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per consumer and read partition: distinct records, first and last time.
+
+    Partition statistics are computed once and then given to each consumer
+    that reads the partition.
+    """
+    stats = offset_stats(read_partitions(log, settings), PARTITION,
                          extra={"first_ts": ("min", "timestamp"), "last_ts": ("max", "timestamp")})
-    return stats.select("client_id", *PARTITION, "records", "first_ts", "last_ts")
+    return assign_partitions(stats, settings).select(
+        "client_id", *PARTITION, "records", "first_ts", "last_ts")
+
+
+def fetched_offsets(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per consumer and read partition: the highest offset and delivered rows."""
+    per = (read_partitions(log, settings).groupBy(*PARTITION)
+           .agg(F.max("offset").alias("fetched"), F.count(F.lit(1)).alias("rows")))
+    return assign_partitions(per, settings).select("client_id", *PARTITION, "fetched", "rows")
 
 
-def fetched_offsets(scan: DataFrame) -> DataFrame:
-    """Per client and partition: the highest scanned offset and scanned rows."""
-    return (scan.groupBy("client_id", *PARTITION)
-            .agg(F.max("offset").alias("fetched"), F.count(F.lit(1)).alias("rows")))
+def record_sizes(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Distinct records of read partitions with their payload size (null is 0)."""
+    return (read_partitions(log, settings)
+            .select(*POSITION, F.coalesce(F.length("value"), F.lit(0)).cast("bigint")
+                    .alias("size"))
+            .dropDuplicates(POSITION))
 
 
-def bounded_fetch(scan: DataFrame, budgets: DataFrame) -> DataFrame:
-    """The first size-bounded fetch of each scanned partition, per client.
+def bounded_fetch(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """The first size-bounded fetch of each read partition, per consumer.
 
     Distinct records in offset order from the lowest; keeps the longest
-    prefix whose total payload bytes (null counts 0) stay within the client's
-    fetch size, and always the first record.
+    prefix whose total payload bytes (null counts 0) stay within the
+    consumer's fetch size, and always the first record.  Running totals are
+    computed once per partition, only as far as the largest fetch size
+    reaches, and then cut at each consumer's own size.
     """
-    keys = ["client_id", *PARTITION]
-    records = (scan.select(*keys, "offset", F.coalesce(F.length("payload"), F.lit(0))
-                           .cast("bigint").alias("size"))
-               .dropDuplicates([*keys, "offset"])
-               .join(small_table(budgets), "client_id"))
+    sizes = record_sizes(log, settings)
+    widest = assignments(settings).agg(F.max("fetch_size_bytes")).collect()[0][0] or 0
+    summed = ordered.running_sum(sizes, PARTITION, "size", "running_bytes",
+                                 stop_above=F.lit(max(int(widest), 0)))
+    firsts = sizes.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
     budget = F.greatest(F.col("fetch_size_bytes").cast("bigint"), F.lit(0))
-    summed = ordered.running_sum(records, keys, "size", "running_bytes", stop_above=budget)
-    firsts = records.groupBy(*keys).agg(F.min("offset").alias("_first"))
-    return (summed.join(firsts, keys)
+    return (assign_partitions(summed.join(firsts, PARTITION), settings)
             .where((F.col("running_bytes") <= budget) | (F.col("offset") == F.col("_first")))
-            .select(*keys, "offset", "size", "running_bytes"))
+            .select("client_id", *PARTITION, "offset", "size", "running_bytes"))

@@ -121,8 +121,8 @@ def orphan_ledger_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unassigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    scan = log_scan(_log(spark, data_dir), _settings(spark, data_dir))
-    return G.unassigned_partitions(scan, _ledger(spark, data_dir))
+    return G.unassigned_partitions(_log(spark, data_dir), _settings(spark, data_dir),
+                                   _ledger(spark, data_dir))
 
 
 def offsets_beyond_log_end(spark: SparkSession, data_dir: str) -> DataFrame:

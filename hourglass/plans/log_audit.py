@@ -136,17 +136,15 @@ def oversized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.partition_assignment(S.log_scan(_log(spark, data_dir), _settings(spark, data_dir)))
+    return A.partition_assignment(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def fetched_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.fetched_offsets(S.log_scan(_log(spark, data_dir), _settings(spark, data_dir)))
+    return A.fetched_offsets(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def log_scan_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = _settings(spark, data_dir)
-    scan = S.log_scan(_log(spark, data_dir), settings)
-    return A.bounded_fetch(scan, _budgets(settings))
+    return A.bounded_fetch(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +170,9 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scanned partition split into successive fetches of the client's size."""
     from hourglass.operators.fetch_plan import fetch_plan
-    from hourglass.operators.common import small_table
     settings = _settings(spark, data_dir)
-    scan = S.log_scan(_log(spark, data_dir), settings)
-    records = (scan.select("client_id", "topic", "partition", "offset",
-                           F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("size"))
-               .dropDuplicates(["client_id", "topic", "partition", "offset"])
-               .join(small_table(_budgets(settings)
-                                 .withColumnRenamed("fetch_size_bytes", "budget")), "client_id"))
+    sizes = A.record_sizes(_log(spark, data_dir), settings)
+    records = (S.assign_partitions(sizes, settings)
+               .withColumnRenamed("fetch_size_bytes", "budget"))
     return fetch_plan(records).select("client_id", "topic", "partition", "fetch_no",
                                       "first_offset", "last_offset", "records", "bytes")

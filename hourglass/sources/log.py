@@ -31,6 +31,32 @@ def log_scan(log: DataFrame, settings: DataFrame, client_id: str | None = None)
                     F.col("value").alias("payload")))
 
 
+def assign_partitions(per_partition: DataFrame, settings: DataFrame,
+                      client_id: str | None = None) -> DataFrame:
+    """Attach the consumers reading each row's (topic, partition).
+
+    Per-partition work (counts, bounds, running totals) does not depend on
+    the consumer, so it is computed once over the log and fanned out to the
+    consumers afterwards.  Adds client_id and fetch_size_bytes; a partition
+    no consumer reads drops out.
+    """
+    a = small_table(assignments(settings, client_id)
+                    .select("client_id", F.col("topic").alias("_a_topic"), "partition_count",
+                            "fetch_size_bytes"))
+    return (per_partition.join(a, (per_partition["topic"] == a["_a_topic"])
+                               & (per_partition["partition"] < a["partition_count"]))
+            .drop("_a_topic", "partition_count"))
+
+
+def read_partitions(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Log rows of partitions some consumer reads (each row once)."""
+    widest = small_table(assignments(settings).groupBy(F.col("topic").alias("_r_topic"))
+                         .agg(F.max("partition_count").alias("_r_count")))
+    return (log.join(widest, (log["topic"] == widest["_r_topic"])
+                     & (log["partition"] < widest["_r_count"]))
+            .drop("_r_topic", "_r_count"))
+
+
 def log_bounds(log: DataFrame) -> DataFrame:
     """Earliest retained offset and log end (one past the last) per partition.
 
