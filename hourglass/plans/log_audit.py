@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import leaders as L
 from hourglass.operators import log_audit as A
-from hourglass.operators.routing import distinct_positions
+from hourglass.operators.fetch_plan import fetch_plan
+from hourglass.operators.routing import distinct_positions, with_summary
 from hourglass.schemas import POSITION
 from hourglass.session import new_work_dir
 from hourglass.sources import log as S
@@ -153,7 +154,6 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     The records are written with their raw bytes to a side table below the
     checkpoint root, and read back from it.
     """
-    from hourglass.operators.routing import with_summary
     log = _log(spark, data_dir)
     reason = (F.when(F.col("value").isNull(), "null")
               .when(F.length("value") == 0, "empty")
@@ -169,7 +169,6 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scanned partition split into successive fetches of the client's size."""
-    from hourglass.operators.fetch_plan import fetch_plan
     settings = _settings(spark, data_dir)
     sizes = A.record_sizes(_log(spark, data_dir), settings)
     records = (S.assign_partitions(sizes, settings)
