@@ -8,13 +8,31 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.operators.common import offset_stats, small_table
 from hourglass.sources.settings import assignments
 
 
+def read_predicate(settings: DataFrame, client_id: str | None = None) -> Column:
+    """A filter selecting the log rows some consumer reads.
+
+    Topics are grouped by the widest partition count any consumer gives
+    them: ``(topic IN (...) AND partition < n) OR ...``.  As a literal
+    predicate it reaches the Parquet scan (row-group skipping, and directory
+    pruning when the log is stored by topic).  Configuration-sized.
+    """
+    widest = (assignments(settings, client_id).groupBy("topic")
+              .agg(F.max("partition_count").alias("n")).collect())
+    by_count: dict[int, list[str]] = {}
+    for row in widest:
+        by_count.setdefault(int(row["n"]), []).append(row["topic"])
+    terms = [F.col("topic").isin(sorted(topics)) & (F.col("partition") < F.lit(n))
+             for n, topics in sorted(by_count.items())]
+    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+
+
 def log_scan(log: DataFrame, settings: DataFrame, client_id: str | None = None) -> DataFrame:
     """The records each configured consumer reads, as one stream of rows.
 
@@ -26,6 +44,7 @@ def log_scan(log: DataFrame, settings: DataFrame, client_id: str | None = None)
     """
     a = small_table(assignments(settings, client_id)
                     .select("client_id", F.col("topic").alias("a_topic"), "partition_count"))
+    log = log.where(read_predicate(settings, client_id))
     return (log.join(a, (log["topic"] == a["a_topic"]) & (log["partition"] < a["partition_count"]))
             .select("client_id", "topic", "partition", "offset", "timestamp", "key",
                     F.col("value").alias("payload")))
@@ -50,11 +69,7 @@ def assign_partitions(per_partition: DataFrame, settings: DataFrame,
 
 def read_partitions(log: DataFrame, settings: DataFrame) -> DataFrame:
     """Log rows of partitions some consumer reads (each row once)."""
-    widest = small_table(assignments(settings).groupBy(F.col("topic").alias("_r_topic"))
-                         .agg(F.max("partition_count").alias("_r_count")))
-    return (log.join(widest, (log["topic"] == widest["_r_topic"])
-                     & (log["partition"] < widest["_r_count"]))
-            .drop("_r_topic", "_r_count"))
+    return log.where(read_predicate(settings))
 
 
 def log_bounds(log: DataFrame) -> DataFrame:
