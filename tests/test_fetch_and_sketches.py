@@ -187,3 +187,29 @@ def test_heavy_keys_bounds(spark, request, folder):
 
 def test_clean_topics_rule():
     assert clean_topics(" a, b,,a ,B") == ["a", "b", "B"]
+
+
+@pytest.mark.parametrize("bits", [1, 2, 4, 20])
+def test_bucketed_running_sum_with_early_stop(spark, bits):
+    from pyspark.sql import functions as F
+    rng = random.Random(bits + 7)
+    rows = []
+    for p in range(3):
+        for o in sorted(rng.sample(range(0, 120), 50)):
+            rows.append(("t", p, o, rng.choice([0, 0, 1, 3, 7])))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, size bigint")
+    full = ordered.running_sum(df, ["topic", "partition"], "size", "run", bits=bits).collect()
+    exp = []
+    for p in range(3):
+        total = 0
+        for r in sorted(x for x in rows if x[1] == p):
+            total += r[3]
+            exp.append((*r, total))
+    assert multiset(full) == multiset(exp)
+    cut = ordered.running_sum(df, ["topic", "partition"], "size", "run",
+                              stop_above=F.lit(20), bits=bits).collect()
+    kept = {(r["partition"], r["offset"]) for r in cut}
+    # every row whose running total stays within the limit survives the pruning
+    assert {(r[1], r[2]) for r in exp if r[4] <= 20} <= kept
+    assert all(r["run"] == dict(((e[1], e[2]), e[4]) for e in exp)[(r["partition"], r["offset"])]
+               for r in cut)
