@@ -130,3 +130,17 @@ def test_invalid_partition_counts_read_nothing(spark, bad):
                                "client_id string, topics string, partition_count int, "
                                "fetch_size_bytes int")
     assert assignments(df).count() == 0
+
+
+def test_offset_bitmaps_count_exactly_across_block_edges(spark):
+    from hourglass.operators.common import offset_stats
+    edges = [0, 1, 2, 32766, 32767, 32768, 32769, 65535, 65536, 65537, 98304, 98305, 10**12]
+    rows = [("t", p, o) for p in range(2) for o in edges] + [("t", 0, 32768), ("t", 1, 0)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = {r["partition"]: r for r in offset_stats(df, ["topic", "partition"]).collect()}
+    for p in range(2):
+        assert got[p]["records"] == len(edges)
+        assert got[p]["rows"] == len(edges) + 1
+        assert (got[p]["min_offset"], got[p]["max_offset"]) == (0, 10**12)
+    by_topic = offset_stats(df, ["topic"]).collect()[0]
+    assert by_topic["records"] == 2 * len(edges)
