@@ -207,3 +207,10 @@ def test_hours_are_utc_whatever_the_session_zone(spark, sf01):
         k = (r["route"], r["timestamp"].replace(minute=0, second=0, microsecond=0))
         exp[k] = exp.get(k, 0) + 1
     assert {(r["route"], r["hour"]): r["records"] for r in got} == exp
+
+
+def test_failfast_decode_stops_on_the_log(spark, sf01):
+    from pyspark.errors import PythonException
+    with pytest.raises(PythonException):
+        routing_q.decode_payloads_failfast(spark, sf01).write.format("noop").mode(
+            "overwrite").save()
