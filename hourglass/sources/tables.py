@@ -63,26 +63,40 @@ def read_log_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def kafka_log_stream(spark: SparkSession, brokers: str, assignments: dict[str, list[int]],
-                     starting_offsets: dict[str, dict[str, int]] | None = None,
-                     max_offsets_per_trigger: int | None = None,
-                     fetch_size_bytes: int | None = None) -> DataFrame:
-    """Read assigned topic partitions from Kafka as a stream.
+def kafka_options(brokers: str, assignments: dict[str, list[int]],
+                  starting_offsets: dict[str, dict[int, int]] | None = None,
+                  max_offsets_per_trigger: int | None = None,
+                  fetch_size_bytes: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source for assigned partitions.
 
     ``assignments`` maps topic -> partitions; ``starting_offsets`` maps
-    topic -> {partition: offset} (inclusive).  Columns follow the Kafka source
-    (``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
-    ``timestampType``); needs Spark's Kafka connector on the classpath.
+    topic -> {partition: offset} (inclusive).
     """
     import json
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", brokers)
-              .option("assign", json.dumps(assignments)))
+    options = {"kafka.bootstrap.servers": brokers,
+               "assign": json.dumps({t: sorted(ps) for t, ps in assignments.items()})}
     if starting_offsets:
-        reader = reader.option("startingOffsets", json.dumps(
-            {t: {str(p): o for p, o in parts.items()} for t, parts in starting_offsets.items()}))
+        options["startingOffsets"] = json.dumps(
+            {t: {str(p): int(o) for p, o in parts.items()} for t, parts in starting_offsets.items()})
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if fetch_size_bytes:
-        reader = reader.option("kafka.max.partition.fetch.bytes", str(fetch_size_bytes))
-    return reader.load().withColumnRenamed("timestampType", "timestamp_type")
+        options["kafka.max.partition.fetch.bytes"] = str(fetch_size_bytes)
+    return options
+
+
+def kafka_log_stream(spark: SparkSession, brokers: str, assignments: dict[str, list[int]],
+                     starting_offsets: dict[str, dict[int, int]] | None = None,
+                     max_offsets_per_trigger: int | None = None,
+                     fetch_size_bytes: int | None = None) -> DataFrame:
+    """Read assigned topic partitions from Kafka as a stream.
+
+    Columns follow the Kafka source (``key``, ``value``, ``topic``,
+    ``partition``, ``offset``, ``timestamp``, ``timestamp_type``); needs
+    Spark's Kafka connector on the classpath.
+    """
+    use_utc(spark)
+    options = kafka_options(brokers, assignments, starting_offsets, max_offsets_per_trigger,
+                            fetch_size_bytes)
+    return (spark.readStream.format("kafka").options(**options).load()
+            .withColumnRenamed("timestampType", "timestamp_type"))

@@ -144,3 +144,14 @@ def test_offset_bitmaps_count_exactly_across_block_edges(spark):
         assert (got[p]["min_offset"], got[p]["max_offset"]) == (0, 10**12)
     by_topic = offset_stats(df, ["topic"]).collect()[0]
     assert by_topic["records"] == 2 * len(edges)
+
+
+def test_kafka_source_options():
+    import json
+    from hourglass.sources.tables import kafka_options
+    opts = kafka_options("b1:9092,b2:9092", {"t": [1, 0]}, {"t": {0: 5, 1: 7}}, 1000, 800000)
+    assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
+    assert json.loads(opts["assign"]) == {"t": [0, 1]}
+    assert json.loads(opts["startingOffsets"]) == {"t": {"0": 5, "1": 7}}
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert opts["kafka.max.partition.fetch.bytes"] == "800000"
