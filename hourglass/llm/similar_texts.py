@@ -35,6 +35,8 @@ PERCENT = 75
 PARTS = 8
 STAR_ROUNDS = 3
 MOST_WORDS = 1_000_000
+# Text whose shingles are dealt to the fragments together; each fragment gets one row of it.
+DEALT_BYTES = 24 << 20
 
 
 class Shingler:
@@ -101,7 +103,7 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(words)
-        for batch in slices(batches):
+        for batch in slices(batches, DEALT_BYTES):
             sets = {set_key(s): s for s in map(shingles, raw_texts(batch, text)) if len(s)}
             if not sets:
                 continue
@@ -109,20 +111,22 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
             length = np.minimum(sizes, sizes - shared_at_least(sizes, percent) + prefix_slack(sizes))
             hashes = np.concatenate([s[:n] for s, n in zip(sets.values(), length)])
             owner = np.repeat(np.arange(len(keys), dtype=np.uint32), length)
+            part = (hashes % np.uint64(fragments)).astype(np.uint32)
             order = np.argsort(hashes, kind="stable")
+            order = order[np.argsort(part[order], kind="stable")]
             hashes, owner = hashes[order], owner[order]
             new = np.append(True, hashes[1:] != hashes[:-1])
             single = new & np.append(new[1:], True)
-            part = (hashes % np.uint64(fragments)).astype(np.int64)
-            for f in range(fragments):
-                alone, again = single & (part == f), ~single & (part == f)
-                if not alone.any() and not again.any():
-                    continue
-                columns = (hashes[alone], owner[alone], hashes[again & new],
-                           np.bincount(owner[again], minlength=len(keys)).astype(np.uint32), keys, sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f]), *(pa.array([c.tobytes()]) for c in columns)],
-                    ["fragment", "alone", "owner", "again", "counts", "keys", "sizes"])
+            ends = np.cumsum(np.bincount(part, minlength=fragments))
+            for f, end in enumerate(ends):
+                own = slice(ends[f - 1] if f else 0, end)
+                h, o, one = hashes[own], owner[own], single[own]
+                if len(h):
+                    columns = (h[one], o[one], h[~one & new[own]],
+                               np.bincount(o[~one], minlength=len(keys)).astype(np.uint32), keys, sizes)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([f]), *(pa.array([c.tobytes()]) for c in columns)],
+                        ["fragment", "alone", "owner", "again", "counts", "keys", "sizes"])
 
     def match(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -130,12 +134,19 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(r[name], kind) for r in rows]
 
-        alone, again = read("alone", np.uint64), read("again", np.uint64)
-        hashes, counts = np.unique(np.concatenate(alone + again), return_counts=True)
-        shared = np.union1d(hashes[counts > 1], np.concatenate(again))
+        alone, owners, names = read("alone", np.uint64), read("owner", np.uint32), read("keys", np.int64)
+        again = np.unique(np.concatenate(read("again", np.uint64)))
+        # A shingle is shared if sets with different keys hold it.
+        hashes = np.concatenate([*alone, again])
+        keys = np.concatenate([*(k[o] for k, o in zip(names, owners)), np.zeros(len(again), np.int64)])
+        order = np.argsort(hashes)
+        hashes, keys = hashes[order], keys[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        several = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
+        shared = np.union1d(hashes[starts[several]], again)
         found = []
-        for own, owner, local, keys, sizes in zip(alone, read("owner", np.uint32), read("counts", np.uint32),
-                                                  read("keys", np.int64), read("sizes", np.int64)):
+        for own, owner, local, keys, sizes in zip(alone, owners, read("counts", np.uint32), names,
+                                                  read("sizes", np.int64)):
             total = np.bincount(owner[np.isin(own, shared, assume_unique=True)], minlength=len(keys)) + local
             some = total > 0
             found.append((keys[some], sizes[some], total[some].astype(np.int64)))
@@ -234,11 +245,12 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         labelled = postings.join(labels, "key")
         # Shingles whose sets are still in different groups, and the group most of them are in.
+        typical = F.col("weight") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double")
         crowd = labelled.groupBy("hash", "label").agg(
-            F.count("*").alias("n"), F.max_by("key", F.struct(
-                F.col("weight") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double"), "key")).alias("hub"))
-        main = (crowd.groupBy("hash").agg(F.count("*").alias("groups"), F.max_by(
-            F.struct("label", "hub"), F.struct("n", "label")).alias("main")).where("groups > 1"))
+            F.count("*").alias("n"), F.max(F.struct(typical.alias("rank"), "key")).alias("hub"))
+        main = (crowd.groupBy("hash").agg(F.count("*").alias("groups"), F.max(
+            F.struct("n", "hub", "label")).alias("most")).where("groups > 1")
+            .select("hash", F.struct("most.label", F.col("most.hub.key").alias("hub")).alias("main")))
         apart = labelled.join(main, "hash").where("label != main.label")
         if turn < STAR_ROUNDS:
             pairs = (apart.groupBy("key", F.col("main.hub").alias("hub")).count()
