@@ -15,7 +15,7 @@ from hourglass.session import new_work_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows handed to Python code at a time: bounds a task's memory when texts are long.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

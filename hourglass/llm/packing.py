@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hourglass.llm.batches import raw_texts, slices, staged
-from hourglass.llm.words import WordIds, lower_case_words
+from hourglass.llm.words import WordIds, lower_case_words, packed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,10 +48,13 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
         model = f.read()
 
     def run(batches):
-        from tokenizers import Tokenizer
+        import tokenizers
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(model)
-        known = WordIds(lambda words: (e.ids for e in encoder.encode_batch_fast(words, add_special_tokens=False)))
+        encoder = tokenizers.Tokenizer.from_str(model)
+        # Kept at the imported library, which stays loaded when the next task begins.
+        memory = vars(tokenizers).setdefault("_word_ids", {})
+        known = WordIds(lambda words: (packed(e.ids) for e in encoder.encode_batch_fast(words, add_special_tokens=False)),
+                        memory.setdefault(zlib.crc32(model.encode()), {}))
         end = np.uint32(end_id).tobytes()
         for batch in slices(batches):
             texts = raw_texts(batch, "text")
@@ -60,8 +63,8 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
             known.learn([w for w in words if w is not None])
             rows = []
             for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), texts, words):
-                ids = known.pack(own) if own is not None else np.asarray(
-                    encoder.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+                ids = known.pack(own) if own is not None else packed(
+                    encoder.encode(text.decode(), add_special_tokens=False).ids)
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

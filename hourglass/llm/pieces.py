@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import sys
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from hourglass.llm.batches import raw_texts, with_results
-from hourglass.llm.words import WordIds
+from hourglass.llm.words import WordIds, packed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -109,7 +108,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
         original = SentencePieceProcessor(model_proto=data)
         state["differ"], state["text"] = set(), {}
 
-        def encode(words: list[str]) -> list[list[int]]:
+        def encode(words: list[str]) -> list[bytes]:
             # Words come with the space before them, which encoding adds by itself.
             bare = [w[1:] for w in words] if state["by_word"] else words
             ids = [e.ids for e in tokenizer.encode_batch_fast(bare, add_special_tokens=False)]
@@ -119,7 +118,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
             for word, plain, back in zip(words, bare, tokenizer.decode_batch(ids, skip_special_tokens=False)):
                 if back != plain:
                     state["text"][word.encode()] = back
-            return ids
+            return list(map(packed, ids))
 
         state["known"] = WordIds(encode)
 
@@ -146,13 +145,9 @@ def decode_texts(docs: DataFrame, model_path: str, pieces: str = "pieces") -> Da
     def decode(batch: pa.RecordBatch) -> list:
         if not state:
             state["tokenizer"] = build_tokenizer(data)
-        packed = batch.column(pieces).to_pylist()
-        ids = [np.frombuffer(p or b"", "<u4").tolist() for p in packed]
+        values = batch.column(pieces).to_pylist()
+        ids = [np.frombuffer(v or b"", "<u4").tolist() for v in values]
         out = state["tokenizer"].decode_batch(ids, skip_special_tokens=False)
-        return [[None if p is None else t for p, t in zip(packed, out)]]
+        return [[None if v is None else t for v, t in zip(values, out)]]
 
     return with_results(docs, "decoded string", decode)
-
-
-def digest(packed: bytes) -> int:
-    return zlib.crc32(packed)

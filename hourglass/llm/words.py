@@ -22,23 +22,29 @@ _MARK_AFTER_WORD = re.compile(rb"(?<=[a-z])([,.])(?=[ \n]|$)")
 
 
 class WordIds:
-    """Packed little-endian 32-bit ids of words, as ``encode`` gives them."""
+    """Packed little-endian 32-bit ids of words, as ``encode`` gives them.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        self.encode, self.known = encode, {}
+    ``known`` may be a dictionary that outlives the task, for the next one to go on with.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], known: dict[bytes, bytes] | None = None):
+        self.encode, self.known = encode, {} if known is None else known
 
     def learn(self, texts: list[list[bytes]]) -> None:
         new = list(set().union(*texts).difference(self.known))
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = list(set().union(*texts))
-        ids = self.encode([w.decode() for w in new])
-        self.known.update((w, np.asarray(i, dtype="<u4").tobytes()) for w, i in zip(new, ids))
+        self.known.update(zip(new, self.encode([w.decode() for w in new])))
 
     def pack(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.asarray(ids, dtype="<u4").tobytes()
+
+
 def lower_case_words(text: bytes) -> list[bytes]:
     """Words of a text for a tokenizer that lower-cases and drops white space.
 
