@@ -6,10 +6,13 @@ into fragments that are matched separately.
 1. Of every text, the first part of its shingles in that order goes to the
    fragments.  Similar texts share a known number of these, so texts that
    share fewer with all others are done.
-2. The remaining texts are joined on their rarest shingles.  Instead of all
-   pairs of a group, each text is paired with the most typical one near it;
-   only pairs between groups that are then still apart are formed in full.
-3. A pair's overlap is counted per fragment and summed.
+2. The remaining texts meet at their rarest shingles.  Each is first compared
+   with the most typical text it meets there, which joins most of a group of
+   near copies without forming its pairs.
+3. Texts that stay apart from the main group around them are compared with all
+   texts there, in blocks.  Only what connects texts leaves a block.
+
+Every comparison counts the overlap per fragment and sums the counts.
 
 Equal shingle sets are one text throughout.
 """
@@ -21,8 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.batches import raw_texts, slices, staged
@@ -31,9 +35,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS = 5
 PERCENT = 75
-# Fragments of a text in the exact count; the first one alone rules out most pairs.
-PARTS = 8
-STAR_ROUNDS = 3
+# Fragments of a text when two are compared, and shingles of a fragment when blocks are.
+PARTS = 4
+PART_COLUMNS = 8192
+STAR_ROUNDS = 2
+BLOCK_TEXTS = 512
 MOST_WORDS = 1_000_000
 # Text whose shingles are dealt to the fragments together; each fragment gets one row of it.
 DEALT_BYTES = 24 << 20
@@ -195,18 +201,72 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
     a = fragments.select(F.col("key").alias("a"), "part", F.col("size").alias("size_a"), F.col("hashes").alias("x"))
     b = fragments.select(F.col("key").alias("b"), "part", F.col("size").alias("size_b"), F.col("hashes").alias("y"))
     total = F.col("size_a") + F.col("size_b")
-    needed: Column = F.ceil(total * percent / (100 + percent))
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return (parts.join(a, ["a", "part"]).join(b, ["b", "part"])
+            .groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size(F.array_intersect("x", "y"))).alias("overlap"))
+            .where(F.col("overlap") * (100 + percent) >= total * percent).select("a", "b"))
+
+
+def connected_in_block(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each text of both lists the place of the first text it is connected to by similar pairs."""
+    sizes = [np.array(list(map(len, side))) for side in (left, right)]
+    flat = [np.concatenate(side) for side in (left, right)]
+    common = np.intersect1d(*flat)
+    overlap = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), PART_COLUMNS):
+        part, held = common[at:at + PART_COLUMNS], []
+        for values, size in zip(flat, sizes):
+            column = np.searchsorted(part, values).clip(max=len(part) - 1)
+            found = part[column] == values
+            rows = np.zeros((len(size), len(part)), np.float32)
+            rows[np.repeat(np.arange(len(size)), size)[found], column[found]] = 1
+            held.append(rows)
+        overlap += held[0] @ held[1].T
+    similar = overlap * (100 + percent) >= percent * np.add.outer(*sizes)
+    first = np.arange(len(left) + len(right))
+    while True:
+        a, b = first[:len(left)], first[len(left):]
+        near = np.concatenate([np.minimum(a, np.where(similar, b, len(first)).min(1)),
+                               np.minimum(b, np.where(similar, a[:, None], len(first)).min(0))])
+        if (near == first).all():
+            return first
+        first = near
 
-    def counted(pairs: DataFrame) -> DataFrame:
-        return pairs.join(a, ["a", "part"]).join(b, ["b", "part"]).withColumn(
-            "overlap", F.size(F.array_intersect("x", "y")))
 
-    rest = F.least(F.col("size_a") - F.size("x"), F.col("size_b") - F.size("y"))
-    likely = (counted(pairs.withColumn("part", F.lit(0))).where(F.col("overlap") + rest >= needed)
-              .select("a", "b", F.col("overlap").alias("first"))
-              .withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(PARTS - 1)))))
-    return (counted(likely).groupBy("a", "b", "first", "size_a", "size_b").agg(F.sum("overlap").alias("more"))
-            .where((F.col("first") + F.col("more")) * (100 + percent) >= total * percent).select("a", "b"))
+def links_in_blocks(apart: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect texts around each other whose labels still differ.
+
+    ``apart`` links each text to another one near it.  Texts outside the largest
+    group of a neighbourhood meet all its texts, a block of each at a time.
+    """
+    hoods = merge_labels(labels, apart).select("key", F.col("label").alias("hood")).join(labels, "key")
+    groups = hoods.groupBy("hood", "label").agg(F.count("*").alias("n"))
+    counts = (groups.groupBy("hood").agg(F.sum("n").alias("texts"), F.max(F.struct("n", "label")).alias("main"))
+              .where("texts > main.n"))
+    members = hoods.join(counts, "hood").join(sets, "key")
+
+    def blocks(texts):
+        return F.ceil(texts / BLOCK_TEXTS).cast("int")
+
+    inner, outer = blocks(F.col("texts")), blocks(F.col("texts") - F.col("main.n"))
+    columns = ["hood", "key", "hashes"]
+    own, all_ = (F.pmod(F.xxhash64("key", F.lit(side)), n).cast("int") for side, n in enumerate((outer, inner)))
+    left = members.where("label != main.label").select(
+        *columns, F.lit(True).alias("outside"), own.alias("i"), F.explode(F.sequence(F.lit(0), inner - 1)).alias("j"))
+    right = members.select(
+        *columns, F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), outer - 1)).alias("i"), all_.alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = [table.filter(pyarrow.compute.equal(table["outside"], side)) for side in (True, False)]
+        keys = np.concatenate([s["key"].to_numpy() for s in sides])
+        if not all(s.num_rows for s in sides):
+            return pa.table([keys[:0], keys[:0]], ["a", "b"])
+        hashes = [[np.asarray(h.values) for h in s["hashes"]] for s in sides]
+        first = keys[connected_in_block(*hashes, percent)]
+        return pa.table([keys[keys != first], first[keys != first]], ["a", "b"])
+
+    return (left.unionByName(right.select(left.columns)).groupBy("hood", "i", "j")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -241,37 +301,23 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.filter("hashes", lambda h: F.shiftrightunsigned(h, 61) == p)))
         .alias("part", "hashes")), "similar-texts")
     labels = staged(postings.select("key", F.col("key").alias("label")).distinct(), "similar-texts")
-    tested = None
     for turn in range(STAR_ROUNDS + 1):
         labelled = postings.join(labels, "key")
-        # Shingles whose sets are still in different groups, and the group most of them are in.
+        # Shingles whose texts are still in different groups, and the group most of them are in.
         typical = F.col("weight") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double")
         crowd = labelled.groupBy("hash", "label").agg(
             F.count("*").alias("n"), F.max(F.struct(typical.alias("rank"), "key")).alias("hub"))
         main = (crowd.groupBy("hash").agg(F.count("*").alias("groups"), F.max(
             F.struct("n", "hub", "label")).alias("most")).where("groups > 1")
-            .select("hash", F.struct("most.label", F.col("most.hub.key").alias("hub")).alias("main")))
-        apart = labelled.join(main, "hash").where("label != main.label")
-        if turn < STAR_ROUNDS:
-            pairs = (apart.groupBy("key", F.col("main.hub").alias("hub")).count()
-                     .groupBy("key").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-        else:
-            own = apart.select("hash", "key", "size", "label", F.col("main.label").alias("main"))
-            other = labelled.select("hash", F.col("key").alias("hub"), F.col("size").alias("hub_size"),
-                                    F.col("label").alias("hub_label"))
-            pairs = (own.join(other, "hash")
-                     .where("label != hub_label and (hub_label = main or key < hub)")
-                     .where(F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
-                     .select("key", "hub").distinct())
-        pairs = pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "similar-texts")
-        if pairs.isEmpty():
-            continue
-        tested = pairs if tested is None else tested.unionAll(pairs)
+            .select("hash", F.col("most.label").alias("main"), F.col("most.hub.key").alias("hub")))
+        apart = labelled.join(main, "hash").where("label != main")
+        if turn == STAR_ROUNDS:
+            near = staged(apart.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), "similar-texts")
+            return merge_labels(labels, staged(links_in_blocks(near, sets, labels, percent), "similar-texts"))
+        pairs = staged(apart.groupBy("key", "hub").count()
+                       .groupBy("key").agg(F.max(F.struct("count", "hub")).alias("most"))
+                       .select(F.col("key").alias("a"), F.col("most.hub").alias("b")), "similar-texts")
         labels = merge_labels(labels, similar_pairs(pairs, fragments, percent))
-    return labels
 
 
 def group_similar(docs: DataFrame, text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
