@@ -86,7 +86,8 @@ def splits_at_spaces(model) -> bool:
         and not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
 
 
-_WORD = re.compile(rb" (?: *[^ ]+| *$)")
+# Words with the spaces before them; spaces at the end of a text stay with its last word.
+_WORD = re.compile(rb" +[^ ]+(?: +\Z)?| +\Z")
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:

@@ -49,26 +49,26 @@ ALLOWED = re.compile(
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
-def peak_entropy(s: str, window: int = WINDOW) -> float:
-    """Highest Shannon entropy, in bits per character, of any ``window`` characters of ``s``.
+def peak_entropy(s: str) -> float:
+    """Highest Shannon entropy, in bits per character, of any ``WINDOW`` characters of ``s``.
 
     The sum of n*log2(n) over the counts changes by two terms per step.  A
     string shorter than the window is one window.
     """
-    size = min(window, len(s))
+    size = min(WINDOW, len(s))
     if not size:
         return 0.0
     counts: dict[str, int] = {}
     total, least = 0.0, math.inf
     for i, c in enumerate(s):
-        n = counts.get(c, 0)
-        total += _TERM[n + 1] - _TERM[n]
-        counts[c] = n + 1
         if i >= size:
             old = s[i - size]
             n = counts[old]
             total += _TERM[n - 1] - _TERM[n]
             counts[old] = n - 1
+        n = counts.get(c, 0)
+        total += _TERM[n + 1] - _TERM[n]
+        counts[c] = n + 1
         if i >= size - 1:
             least = min(least, total)
     return math.log2(size) - least / size
