@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourglass.operators.common import small_table
 from hourglass.schemas import PARTITION
 
 def leader_intervals(changes: DataFrame) -> DataFrame:
@@ -42,11 +41,11 @@ def attach_leader(records: DataFrame, changes: DataFrame) -> DataFrame:
     sized and broadcast when small.
     """
     iv = leader_intervals(changes)
-    closed = small_table(_by_day(iv).select(
+    closed = (_by_day(iv).select(
         F.col("topic").alias("_ct"), F.col("partition").alias("_cp"), F.col("day").alias("_cd"),
         F.col("valid_from").alias("_cf"), F.col("valid_to").alias("_cu"),
         F.col("broker_host").alias("_ch"), F.col("broker_port").alias("_co")))
-    opened = small_table(iv.where(F.col("valid_to").isNull()).select(
+    opened = (iv.where(F.col("valid_to").isNull()).select(
         F.col("topic").alias("_ot"), F.col("partition").alias("_op"),
         F.col("valid_from").alias("_of"),
         F.col("broker_host").alias("_oh"), F.col("broker_port").alias("_oo")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.offset_store import (FETCHED, PROCESSED, node_path, offset_doc,
                                               parse_node_path, parse_offset_doc)
-from hourglass.operators.common import offset_stats, small_table
+from hourglass.operators.common import offset_stats
 from hourglass.schemas import PARTITION, POSITION
 from hourglass.sources.log import assign_partitions, read_partitions
 
@@ -134,7 +134,7 @@ def partition_firsts(log: DataFrame) -> DataFrame:
     reused: every rule below joins against it without another pass over the
     log.
     """
-    return small_table(log.groupBy(*PARTITION).agg(F.min("offset").alias("earliest"),
+    return (log.groupBy(*PARTITION).agg(F.min("offset").alias("earliest"),
                                                    (F.max("offset") + 1).alias("log_end")))
 
 
@@ -148,7 +148,7 @@ def resume_offsets(ledger: DataFrame, bounds: DataFrame, assigned: DataFrame) ->
     of the two (restarting at the last record seen, so one record repeats).
     ``next_start``: processed + 1, else earliest.
     """
-    a = small_table(assigned.select("client_id", "topic", "partition_count"))
+    a = (assigned.select("client_id", "topic", "partition_count"))
     from_log = (bounds.select(*PARTITION).join(a, "topic")
                 .where(F.col("partition") < F.col("partition_count"))
                 .select("client_id", *PARTITION))
@@ -179,7 +179,7 @@ def reset_out_of_range(resume: DataFrame, bounds: DataFrame, positions: DataFram
          .withColumn("start_latest", F.when(F.col("in_range") == F.lit(False), hi).otherwise(ns))
          .withColumn("start_earliest", F.when(F.col("in_range") == F.lit(False), lo).otherwise(ns))
          .withColumn("fail", F.col("in_range") == F.lit(False)))
-    jumps = small_table(r.where(F.col("start_latest") > ns)
+    jumps = (r.where(F.col("start_latest") > ns)
                         .select(*LEDGER_KEY, F.col("next_start").alias("_from"),
                                 F.col("start_latest").alias("_to")))
     in_jump = (positions.select(*POSITION).join(jumps, PARTITION)
@@ -199,7 +199,8 @@ def advance_processed(stored: DataFrame, batch_max: DataFrame, client_id: str) -
     partition, batch_max.  Never moves backward; a tie keeps the old value.
     """
     s, m = F.col("stored"), F.col("batch_max")
-    return (stored.select(*PARTITION, F.col("processed").alias("stored"))
+    return (stored.where(F.col("processed").isNotNull())
+            .select(*PARTITION, F.col("processed").alias("stored"))
             .join(batch_max, PARTITION, "full")
             .select(F.lit(client_id).alias("client_id"), *PARTITION, "stored", "batch_max",
                     F.greatest(s, m).alias("new_processed"),
@@ -210,7 +211,7 @@ def consumer_lag(ledger: DataFrame, log: DataFrame, bounds: DataFrame | None = N
     """Records after each consumer's processed position and the oldest of them."""
     bounds = partition_firsts(log) if bounds is None else bounds
     rows = ledger.join(bounds, PARTITION)
-    cuts = small_table(rows.select(*LEDGER_KEY, "processed"))
+    cuts = (rows.select(*LEDGER_KEY, "processed"))
     after = (log.select(*POSITION, "timestamp").join(cuts, PARTITION)
              .where(F.col("processed").isNull() | (F.col("offset") > F.col("processed"))))
     behind = (offset_stats(after, LEDGER_KEY,
@@ -231,7 +232,7 @@ def replay_window(ledger: DataFrame, log: DataFrame, bounds: DataFrame | None =
             .withColumn("replay_from", F.when(F.col("processed").isNotNull(),
                                               F.col("processed") + 1)
                         .otherwise(F.col("earliest"))))
-    windows = small_table(rows.where(F.col("fetched") >= F.col("replay_from"))
+    windows = (rows.where(F.col("fetched") >= F.col("replay_from"))
                           .select(*LEDGER_KEY, F.col("replay_from").alias("_from"),
                                   F.col("fetched").alias("_to")))
     inside = (log.select(*POSITION).join(windows, PARTITION)
@@ -277,7 +278,7 @@ def read_from_offsets(scan: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` holds topic, partition and start (one row per partition);
     partitions without a start row are read whole.
     """
-    s = small_table(starts.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
+    s = (starts.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
                                   "start"))
     return (scan.join(s, (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")),
                       "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators import ordered
-from hourglass.operators.common import offset_stats, small_table
+from hourglass.operators.common import offset_stats
 from hourglass.operators.routing import distinct_positions
 from hourglass.schemas import PARTITION, POSITION
 from hourglass.sources.log import assign_partitions, read_partitions
@@ -107,10 +107,11 @@ def payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded summary per task; its rank error is
     at most ``n / accuracy``.
     """
-    records = distinct_positions(log.where(F.col("value").isNotNull()), ["value"])
-    q = F.percentile_approx(F.length("value"), [0.5, 0.9, 0.99], accuracy)
+    sizes = log.where(F.col("value").isNotNull()).withColumn("value_size", F.length("value"))
+    records = distinct_positions(sizes, ["value_size"])
+    q = F.percentile_approx(F.col("value_size"), [0.5, 0.9, 0.99], accuracy)
     return (records.groupBy("topic")
-            .agg(q.alias("q"), F.max(F.length("value")).alias("max_size"),
+            .agg(q.alias("q"), F.max("value_size").alias("max_size"),
                  F.count(F.lit(1)).alias("records"))
             .select("topic", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"),
@@ -139,7 +140,7 @@ def oversized_records(scan: DataFrame, budgets: DataFrame) -> DataFrame:
     ``budgets`` holds client_id and fetch_size_bytes (one row per client).
     """
     sized = scan.select("client_id", *POSITION, F.length("payload").cast("bigint").alias("size"))
-    return (sized.join(small_table(budgets), "client_id")
+    return (sized.join(budgets, "client_id")
             .where(F.col("size") > F.col("fetch_size_bytes"))
             .dropDuplicates(["client_id", *POSITION])
             .select("client_id", *POSITION, "size",

@@ -19,24 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.avro import PERMISSIVE, decode_column, summary_column
-from hourglass.operators.common import offset_stats, spread
+from hourglass.operators.common import offset_stats
 from hourglass.schemas import PAYLOAD_AVRO_SCHEMA, POSITION
 
 
 def decode_payloads(df: DataFrame, payload_col: str = "value", mode: str = PERMISSIVE,
                     schema_json: str = PAYLOAD_AVRO_SCHEMA, out_col: str = "event") -> DataFrame:
     """Add ``event``, the decoded payload, and ``ok`` (it decoded)."""
-    src = spread(df) if not df.isStreaming else df
-    return (src.withColumn(out_col, decode_column(payload_col, schema_json, mode, df.sparkSession))
+    return (df.withColumn(out_col, decode_column(payload_col, schema_json, mode, df.sparkSession))
             .withColumn("ok", F.col(out_col).isNotNull()))
 
 
 def with_summary(df: DataFrame, payload_col: str = "value",
                  schema_json: str = PAYLOAD_AVRO_SCHEMA) -> DataFrame:
     """Add ``event_type`` and ``items`` (null when the payload does not decode)."""
-    src = spread(df) if not df.isStreaming else df
     s = summary_column(payload_col, schema_json)
-    return (src.withColumn("_s", s)
+    return (df.withColumn("_s", s)
             .withColumn("event_type", F.col("_s.eventType"))
             .withColumn("items", F.col("_s.value_items"))
             .drop("_s"))
@@ -167,7 +165,7 @@ def hourly_route_volume(records: DataFrame) -> DataFrame:
             .groupBy("route", "hour")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("items").cast("bigint").alias("items"),
-                 F.sum(F.length("payload")).cast("bigint").alias("payload_bytes"),
+                 F.sum("payload_size").cast("bigint").alias("payload_bytes"),
                  F.count_distinct("key").alias("keys")))
 
 

@@ -41,8 +41,12 @@ def _budgets(settings: DataFrame) -> DataFrame:
 
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records every configured consumer reads."""
-    return S.log_scan(_log(spark, data_dir), _settings(spark, data_dir))
+    """The records that every consumer reads whose settings name a partition and a topic of the log."""
+    log, settings = _log(spark, data_dir), _settings(spark, data_dir)
+    readable = (validate_settings(settings, log)
+                .where((F.col("partition_count") >= 1) & (F.size("topics_clean") > F.size("unknown")))
+                .select("client_id"))
+    return S.log_scan(log, settings.join(readable, "client_id", "left_semi"))
 
 
 def log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +55,9 @@ def log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-topic record streams merged back into one, duplicates kept."""
+    """The record streams of all topics as one, duplicates kept: a single scan reads them together."""
     log = _log(spark, data_dir).select("topic", "partition", "offset", "key", "value")
-    topics = [r["topic"] for r in log.select("topic").distinct().collect()]
-    return S.union_streams(*S.topic_streams(log, sorted(topics)))
+    return log
 
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,9 @@ def inner_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_route_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, items, payload bytes and keys per route and hour."""
-    records = _routed_records(spark, data_dir, ["timestamp", "payload", "key"])
-    return R.hourly_route_volume(records)
+    scan, routes = _scan_and_routes(spark, data_dir)
+    sized = scan.withColumn("payload_size", F.length("payload"))
+    return R.hourly_route_volume(R.routed_records(sized, routes, ["timestamp", "payload_size", "key"]))
 
 
 def progress_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each query takes ``(spark, data_dir)``, runs its job over the tables under
 ``data_dir`` in a fresh folder below the session's checkpoint root, and
-returns what the job left behind, read back from storage.  The log is staged
-as a file-backed log of several segments, so a stream sees it in several
-micro-batches.
+returns what the job left behind, read back from storage.  Streams read the
+log where it lies.
 """
 
 from __future__ import annotations
@@ -21,23 +20,15 @@ from hourglass.session import new_work_dir
 from hourglass.sinks import files
 from hourglass.sinks.avro import payload_columns, read_avro, write_avro
 from hourglass.sinks.ledger_store import LedgerStore
-from hourglass.sources.log import log_scan, preview, write_log_segments
+from hourglass.sources.log import log_scan, preview
 from hourglass.sources.settings import routes_of, settings_row, validate_settings
-from hourglass.sources.tables import (CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
-                                      OUT_LISTING, read_log_stream, read_table)
+from hourglass.sources.tables import (BATCH_BYTES, CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
+                                      OUT_LISTING, read_log_stream, read_table, table_path)
 from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
 from hourglass.streaming.ingest import IngestConfig, IngestJob, StopRequested, read_committed
 from hourglass.streaming.micro_batches import console_preview, run_micro_batches
 
 INGEST_CLIENT = "ingest-hourly"
-SEGMENTS = 4
-
-
-def _stage_log(spark: SparkSession, data_dir: str, work: str, segments: int = SEGMENTS) -> str:
-    path = f"{work}/log"
-    write_log_segments(read_table(spark, data_dir, LOG_RECORDS), path, segments)
-    return path
-
 
 def _ingest_config(spark, data_dir, work, client_id=INGEST_CLIENT) -> IngestConfig:
     """The client's job configuration, after its settings pass validation."""
@@ -58,7 +49,7 @@ def _ingest_config(spark, data_dir, work, client_id=INGEST_CLIENT) -> IngestConf
 
 
 def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None = None,
-               segments: int = SEGMENTS, layout: str = "batch"):
+               log_path: str | None = None, batch_bytes: int = BATCH_BYTES, layout: str = "batch"):
     """Run the ingestion job over the log, stopping it at each of ``stops``.
 
     ``stops`` lists (batch_id, step) points; at each the job is stopped and
@@ -66,7 +57,7 @@ def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None =
     whole log is consumed.  Returns (config, restarts).
     """
     work = work or new_work_dir(spark, "ingest")
-    log_path = _stage_log(spark, data_dir, work, segments)
+    log_path = log_path or table_path(data_dir, LOG_RECORDS)
     config = _ingest_config(spark, data_dir, work)
     config.layout = layout
     pending = set(stops)
@@ -78,7 +69,7 @@ def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None =
 
     restarts = 0
     while True:
-        job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path, 1), hook)
+        job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path, batch_bytes), hook)
         job.sweep()
         try:
             job.run_available()
@@ -98,8 +89,7 @@ def ingest_hourly_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stop points of the restart check: after reading, after the write, after the
 # marker check but before processed offsets, after processed offsets but
 # before the commit, and after the commit.
-RESTART_STOPS = ((0, "written"), (1, "read"), (1, "marked"), (2, "processed"),
-                 (3, "committed"))
+RESTART_STOPS = ((0, "read"), (0, "written"), (0, "marked"), (0, "processed"), (0, "committed"))
 
 
 def restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +108,8 @@ def stream_ledger_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _client_stream(spark, data_dir, work, client_id=INGEST_CLIENT):
     settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
-    log_path = _stage_log(spark, data_dir, work)
-    stream = read_log_stream(spark, log_path, 1)
+    log_path = table_path(data_dir, LOG_RECORDS)
+    stream = read_log_stream(spark, log_path)
     return log_scan(stream, settings, client_id), routes_of(settings, client_id)
 
 
@@ -127,7 +117,7 @@ def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct routed records and last offsets per route, from a stream."""
     work = new_work_dir(spark, "route-counts")
     settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
-    log_path = _stage_log(spark, data_dir, work)
+    log_path = table_path(data_dir, LOG_RECORDS)
     run_route_counts(spark, log_path, settings, INGEST_CLIENT,
                      routes_of(settings, INGEST_CLIENT), f"{work}/checkpoint", f"{work}/counts")
     return current_route_counts(spark, f"{work}/counts")
@@ -136,7 +126,7 @@ def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log position once, from a stream whose copies arrive in any batch."""
     work = new_work_dir(spark, "dedup")
-    log_path = _stage_log(spark, data_dir, work)
+    log_path = table_path(data_dir, LOG_RECORDS)
     run_stream_dedup(spark, log_path, f"{work}/checkpoint", f"{work}/positions")
     return spark.read.parquet(f"{work}/positions")
 
@@ -158,8 +148,8 @@ def preview_records(spark: SparkSession, data_dir: str, client_id: str = "receiv
 def micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the log stream: rows, positions and offset range seen."""
     work = new_work_dir(spark, "micro-batches")
-    log_path = _stage_log(spark, data_dir, work)
-    stream = read_log_stream(spark, log_path, 1)
+    log_path = table_path(data_dir, LOG_RECORDS)
+    stream = read_log_stream(spark, log_path)
     out = f"{work}/batches"
 
     def action(batch: DataFrame, batch_id: int) -> None:
@@ -167,7 +157,7 @@ def micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count_distinct("topic", "partition", "offset").alias("positions"),
                    F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
          .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("errorifexists").parquet(f"{out}/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
     run_micro_batches(stream, action, f"{work}/checkpoint")
     return spark.read.parquet(out).select("batch_id", "rows", "positions", "first_ts",
                                           "last_ts")
@@ -185,26 +175,38 @@ def avro_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_avro(spark, path).select("route", "eventType", "value")
 
 
+def committable(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per partition, the highest written offset below any unwritten one, and the unwritten records.
+
+    ``marked`` holds routed records with ``_done``, null where no complete write has them.
+    """
+    keys = ["topic", "partition"]
+    pending = (marked.where(F.col("_done").isNull()).groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("pending"), F.min("offset").alias("first_pending")))
+    safe = (marked.where(F.col("_done")).join(pending, keys, "left")
+            .where(F.col("first_pending").isNull() | (F.col("offset") < F.col("first_pending"))))
+    return (safe.groupBy(*keys).agg(F.max("offset").alias("batch_max")),
+            pending.drop("first_pending"))
+
+
 def commit_on_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed offsets the ingestion client may advance to, given its output.
 
     Routed records count as processed only where their (route, hour) has a
     complete write in the output tree; stored processed offsets then move
-    forward to the highest such record, never back.  ``pending`` counts
+    forward to the highest such record below every unwritten one, never back.  ``pending`` counts
     routed records still waiting for a complete write.
     """
     settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
     scan = log_scan(read_table(spark, data_dir, LOG_RECORDS), settings, INGEST_CLIENT)
     records = routed_records(scan, routes_of(settings, INGEST_CLIENT), ["timestamp"])
     records = records.withColumn("hour", F.date_format("timestamp", "yyyy/MM/dd/HH"))
+    base = settings_row(settings, INGEST_CLIENT)["output_base"].rstrip("/")
     done = (O.write_directories(read_table(spark, data_dir, OUT_LISTING))
-            .where(F.col("complete")).select("route", "hour").distinct()
+            .where(F.col("complete") & F.col("dir").startswith(base + "/")).select("route", "hour").distinct()
             .withColumn("_done", F.lit(True)))
     marked = records.join(done, ["route", "hour"], "left")
-    batch_max = (marked.where(F.col("_done")).groupBy("topic", "partition")
-                 .agg(F.max("offset").alias("batch_max")))
-    pending = (marked.where(F.col("_done").isNull()).groupBy("topic", "partition")
-               .agg(F.count(F.lit(1)).alias("pending")))
+    batch_max, pending = committable(marked)
     stored = (ledger_scan(read_table(spark, data_dir, OFFSET_WRITES))
               .where(F.col("client_id") == INGEST_CLIENT))
     return (advance_processed(stored, batch_max, INGEST_CLIENT)

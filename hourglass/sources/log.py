@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.common import offset_stats, small_table
+from hourglass.operators.common import offset_stats
 from hourglass.sources.settings import assignments
 
 
@@ -42,7 +42,7 @@ def log_scan(log: DataFrame, settings: DataFrame, client_id: str | None = None)
     streaming logs alike; the assignment side is configuration-sized and
     broadcast.
     """
-    a = small_table(assignments(settings, client_id)
+    a = (assignments(settings, client_id)
                     .select("client_id", F.col("topic").alias("a_topic"), "partition_count"))
     log = log.where(read_predicate(settings, client_id))
     return (log.join(a, (log["topic"] == a["a_topic"]) & (log["partition"] < a["partition_count"]))
@@ -59,7 +59,7 @@ def assign_partitions(per_partition: DataFrame, settings: DataFrame,
     consumers afterwards.  Adds client_id and fetch_size_bytes; a partition
     no consumer reads drops out.
     """
-    a = small_table(assignments(settings, client_id)
+    a = (assignments(settings, client_id)
                     .select("client_id", F.col("topic").alias("_a_topic"), "partition_count",
                             "fetch_size_bytes"))
     return (per_partition.join(a, (per_partition["topic"] == a["_a_topic"])
@@ -103,15 +103,3 @@ def preview(scan: DataFrame, n: int = 10) -> DataFrame:
     A top-k: each task keeps its own first ``n`` and only those are merged.
     """
     return scan.orderBy("topic", "partition", "offset").limit(n)
-
-
-def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
-    """Lay a log table out as ``segments`` Parquet files, a file-backed log.
-
-    A stream over ``path`` then sees the log in several micro-batches
-    (``maxFilesPerTrigger``).  Segments follow record time, as a log is
-    appended: each holds a contiguous time range, and a late copy of a
-    position lands in a later segment than its first delivery.
-    """
-    (log.repartitionByRange(segments, "timestamp", "offset")
-     .write.mode("errorifexists").parquet(path))

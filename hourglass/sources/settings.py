@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.common import small_table
 
 
 def clean_topics(col: Column | str) -> Column:
@@ -34,7 +33,7 @@ def validate_settings(settings: DataFrame, log: DataFrame) -> DataFrame:
         "client_id", "partition_count", "fetch_size_bytes",
         F.coalesce(clean_topics("topics"), F.array().cast("array<string>")).alias("topics_clean"))
     items = (cleaned.select("client_id", F.posexplode("topics_clean").alias("pos", "topic"))
-             .join(small_table(known.withColumn("known", F.lit(True))), "topic", "left")
+             .join((known.withColumn("known", F.lit(True))), "topic", "left")
              .groupBy("client_id")
              .agg(F.sort_array(F.collect_list(F.when(F.col("known").isNull(),
                                                       F.struct("pos", "topic")))).alias("u")))

@@ -16,6 +16,12 @@ OUT_LISTING = "out_listing"
 LEADER_CHANGES = "leader_changes"
 CONSUMER_SETTINGS = "consumer_settings"
 
+# Bytes of new log segments that one micro-batch reads.
+BATCH_BYTES = 64 << 30
+
+# What the Kafka source takes for a partition's earliest offset.
+EARLIEST = -2
+
 _SCHEMAS = {
     LOG_RECORDS: LOG_SCHEMA,
     OUT_LISTING: LISTING_SCHEMA,
@@ -50,17 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, path: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read a file-backed log as a stream of records.
 
     Segments are picked up in modification-time order; each micro-batch takes
-    at most ``max_files_per_trigger`` new segment files.
+    new segment files up to ``max_bytes_per_trigger``, and at least one.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if path.endswith(".parquet"):
+        # A log of one file: the stream source takes a single file only as a pattern.
+        path = path.removesuffix("parquet") + "{parquet}"
+    return (spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+            .parquet(path))
 
 
 def kafka_options(brokers: str, assignments: dict[str, list[int]],
@@ -70,14 +77,17 @@ def kafka_options(brokers: str, assignments: dict[str, list[int]],
     """Options of Spark's Kafka source for assigned partitions.
 
     ``assignments`` maps topic -> partitions; ``starting_offsets`` maps
-    topic -> {partition: offset} (inclusive).
+    topic -> {partition: offset} (inclusive).  A client or partition without a
+    position begins at the earliest record, not at the log end.
     """
     import json
     options = {"kafka.bootstrap.servers": brokers,
                "assign": json.dumps({t: sorted(ps) for t, ps in assignments.items()})}
+    options["startingOffsets"] = "earliest"
     if starting_offsets:
         options["startingOffsets"] = json.dumps(
-            {t: {str(p): int(o) for p, o in parts.items()} for t, parts in starting_offsets.items()})
+            {t: {str(p): int(starting_offsets.get(t, {}).get(p, EARLIEST)) for p in sorted(ps)}
+             for t, ps in assignments.items()})
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if fetch_size_bytes:

@@ -52,3 +52,9 @@ def duck_connection(data_dir: str, tables=("log_records", "offset_writes", "out_
     for t in tables:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
+
+
+def write_log_segments(log, path: str, segments: int) -> str:
+    """Lay a log out as several files in record-time order, as a growing log has them."""
+    log.repartitionByRange(segments, "timestamp", "offset").write.parquet(path)
+    return path

@@ -40,3 +40,10 @@ def test_bounds_do_not_read_payloads(spark, sf01):
 def test_top_keys_limit_before_the_shuffle(spark, sf01):
     plan = plan_text(log_q.top_keys_per_topic(spark, sf01))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_payload_sizes_are_taken_before_the_shuffle(spark, sf01):
+    for query in (log_q.payload_size_quantiles, routing_q.hourly_route_volume):
+        for line in plan_text(query(spark, sf01)).split("\n"):
+            if "Aggregate" in line:
+                assert "first(value#" not in line and "first(payload#" not in line

@@ -11,11 +11,18 @@ from hourglass.plans import log_audit as log_q
 from hourglass.plans import output_tree as tree_q
 from hourglass.plans import routing as routing_q
 from hourglass.plans import streams as stream_q
+from hourglass.session import new_work_dir
 from hourglass.sinks.ledger_store import LedgerStore
+from hourglass.sources.tables import read_table
 from hourglass.streaming.ingest import IngestJob, read_committed
 
 from model import LogModel, group
-from rows import multiset
+from rows import multiset, write_log_segments
+
+
+def segmented(spark, data_dir):
+    """The log in four segments, so that a stream takes several batches."""
+    return write_log_segments(read_table(spark, data_dir, "log_records"), f"{new_work_dir(spark, 'log')}", 4)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +44,7 @@ def test_ingest_writes_each_routed_record_once(spark, sf001, model):
 def test_restarts_at_every_step_keep_exactly_once(spark, sf001, model):
     stops = [(0, "read"), (0, "written"), (1, "fetched"), (1, "marked"), (2, "processed"),
              (2, "committed"), (3, "written")]
-    config, restarts = stream_q.run_ingest(spark, sf001, stops)
+    config, restarts = stream_q.run_ingest(spark, sf001, stops, log_path=segmented(spark, sf001), batch_bytes=1)
     assert restarts == len(stops)
     got = read_committed(spark, config.output_root, config.ledger_root, config.client_id)
     assert multiset(got.collect()) == multiset(expected_output(model))
@@ -49,7 +56,7 @@ def test_restarts_at_every_step_keep_exactly_once(spark, sf001, model):
 
 
 def test_ledger_progress_and_quarantine(spark, sf001, model):
-    config, _ = stream_q.run_ingest(spark, sf001)
+    config, _ = stream_q.run_ingest(spark, sf001, log_path=segmented(spark, sf001), batch_bytes=1)
     ledger = LedgerStore(spark, config.ledger_root)
     got = ledger.current().where(F.col("client_id") == "ingest-hourly").collect()
     exp = [("ingest-hourly", t, p, max(r["offset"] for r in g), max(r["offset"] for r in g))
@@ -88,7 +95,7 @@ def test_stream_route_counts_equal_batch(spark, sf001, model):
 def test_micro_batches_see_every_row(spark, sf001, model):
     got = stream_q.micro_batches(spark, sf001).collect()
     assert sum(r["rows"] for r in got) == len(model.log)
-    assert len(got) == stream_q.SEGMENTS
+    assert len(got) == 1
 
 
 def test_avro_sink_round_trip(spark, sf001, model):
@@ -206,7 +213,8 @@ def test_hourly_layout_job_with_restarts(spark, short_log):
     from hourglass.streaming.ingest import read_committed_hourly
     model = LogModel(short_log)
     stops = [(0, "written"), (1, "processed"), (3, "written")]
-    config, restarts = stream_q.run_ingest(spark, short_log, stops, layout="hourly")
+    config, restarts = stream_q.run_ingest(spark, short_log, stops, layout="hourly",
+                                           log_path=segmented(spark, short_log), batch_bytes=1)
     assert restarts == len(stops)
     got = read_committed_hourly(spark, config.output_root, config.ledger_root, config.client_id)
     assert multiset(got.collect()) == multiset(expected_output(model))
@@ -225,7 +233,6 @@ def test_hourly_layout_job_with_restarts(spark, short_log):
 def test_stream_jobs_continue_after_restart(spark, sf001, model, tmp_path):
     """Half the segments, stop, the rest, restart on the same checkpoint."""
     import shutil
-    from hourglass.sources.log import write_log_segments
     from hourglass.sources.tables import read_table
     from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
     staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
@@ -248,3 +255,11 @@ def test_stream_jobs_continue_after_restart(spark, sf001, model, tmp_path):
     assert multiset(got) == multiset(exp)
     positions = spark.read.parquet(str(tmp_path / "dedup")).select("topic", "partition", "offset")
     assert positions.count() == positions.distinct().count() == len(model.distinct(model.log))
+
+
+def test_no_commit_past_an_unwritten_record(spark):
+    rows = [("t", 0, 1, True), ("t", 0, 2, None), ("t", 0, 3, True), ("t", 1, 5, True), ("t", 2, 7, None)]
+    marked = spark.createDataFrame(rows, "topic string, partition int, offset long, _done boolean")
+    highest, pending = stream_q.committable(marked)
+    assert {r["partition"]: r["batch_max"] for r in highest.collect()} == {0: 1, 1: 5}
+    assert {r["partition"]: r["pending"] for r in pending.collect()} == {0: 1, 2: 1}

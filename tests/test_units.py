@@ -155,3 +155,11 @@ def test_kafka_source_options():
     assert json.loads(opts["startingOffsets"]) == {"t": {"0": 5, "1": 7}}
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert opts["kafka.max.partition.fetch.bytes"] == "800000"
+
+
+def test_kafka_clients_without_positions_begin_at_the_earliest_record():
+    import json
+    from hourglass.sources.tables import kafka_options
+    assert kafka_options("b", {"t": [0]})["startingOffsets"] == "earliest"
+    partly = kafka_options("b", {"t": [0, 1]}, {"t": {0: 5}})
+    assert json.loads(partly["startingOffsets"]) == {"t": {"0": 5, "1": -2}}
