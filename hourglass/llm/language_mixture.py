@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Trigrams are counted in this many buckets, so a model has a fixed size per language.
 BUCKETS = 1 << 16
-ROUNDS = 12
+ROUNDS, FURTHER_ROUNDS = 6, 3
 SMOOTHING = 0.5
 # Share of a document that counts as noise in any language, per word.
 FLOOR = 1e-12
@@ -107,12 +107,13 @@ def mixtures(likelihood: np.ndarray, document: np.ndarray, size: int) -> tuple[n
     words = np.bincount(own, minlength=len(present)).astype(float)
     languages = likelihood.shape[1]
 
-    def fit(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        share = members / members.sum(1, keepdims=True)
-        for _ in range(ROUNDS):
+    def fit(members: np.ndarray, share: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+        share = (share + 1e-6) * members
+        share /= share.sum(1, keepdims=True)
+        for _ in range(rounds):
             weighted = likelihood * share[own]
             weighted /= weighted.sum(1, keepdims=True) + FLOOR
-            share = np.add.reduceat(weighted, starts) + 1e-9 * members
+            share = np.add.reduceat(weighted, starts) + np.float32(1e-9) * members
             share /= share.sum(1, keepdims=True)
         total = np.log((likelihood * share[own]).sum(1) + FLOOR)
         return share, np.add.reduceat(total, starts)
@@ -120,14 +121,14 @@ def mixtures(likelihood: np.ndarray, document: np.ndarray, size: int) -> tuple[n
     result, kept = np.zeros((size, languages)), np.zeros((size, languages), bool)
     if not len(present):
         return result, kept
-    members = np.ones((len(present), languages))
-    share, score = fit(members)
+    members = np.ones((len(present), languages), np.float32)
+    share, score = fit(members, members, ROUNDS)
     for _ in range(languages - 1):
         fewer = members.copy()
         fewer[np.arange(len(present)), np.where(members > 0, share, np.inf).argmin(1)] = 0
         single = members.sum(1) < 2
         fewer[single] = members[single]
-        next_share, next_score = fit(fewer)
+        next_share, next_score = fit(fewer, share, FURTHER_ROUNDS)
         better = ~single & (next_score + 0.5 * np.log(words + 1) >= score)
         if not better.any():
             break
@@ -164,7 +165,7 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], text
         if not names or not len(first):
             return [(UNKNOWN, 0.0, [])] * len(pages)
         logs = np.add.reduceat(shared.value[grams], first)
-        share, kept = mixtures(np.exp(logs - logs.max(1, keepdims=True)).astype(np.float64), document, len(pages))
+        share, kept = mixtures(np.exp(logs - logs.max(1, keepdims=True)), document, len(pages))
         return [(names[int(s.argmax())], min(float(s.max()), 1.0), [names[i] for i in np.argsort(-s) if k[i]])
                 if k.any() else (UNKNOWN, 0.0, []) for s, k in zip(share, kept)]
 
