@@ -41,6 +41,9 @@ PART_COLUMNS = 8192
 STAR_ROUNDS = 2
 BLOCK_TEXTS = 512
 MOST_WORDS = 1_000_000
+# Slots in which shingles are counted to tell common ones; a power of two.
+SLOTS = 1 << 22
+SLOT_BLOCKS = 64
 # Text whose shingles are dealt to the fragments together; each fragment gets one row of it.
 DEALT_BYTES = 24 << 20
 
@@ -102,9 +105,11 @@ def text_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 
 def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragments: int) -> DataFrame:
-    """Keys of the sets whose prefix shares enough shingles with other sets.
+    """``key`` of sets with the number of shingles, ``shared``, that their prefix has in common with other sets.
 
-    What repeats within a task is counted there, and goes on once.
+    What repeats within a task is counted there, and goes on once.  Fragments
+    match 32 bits of a hash, and equal sets in different tasks count a shingle
+    once per task: numbers may be too high, never too low.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,23 +121,24 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
             keys, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
             length = np.minimum(sizes, sizes - shared_at_least(sizes, percent) + prefix_slack(sizes))
             hashes = np.concatenate([s[:n] for s, n in zip(sets.values(), length)])
-            owner = np.repeat(np.arange(len(keys), dtype=np.uint32), length)
-            part = (hashes % np.uint64(fragments)).astype(np.uint32)
-            order = np.argsort(hashes, kind="stable")
-            order = order[np.argsort(part[order], kind="stable")]
-            hashes, owner = hashes[order], owner[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])
+            owner = np.repeat(np.arange(len(keys)), length)
+            order = np.argsort(hashes)
+            ordered = hashes[order]
+            new = np.append(True, ordered[1:] != ordered[:-1])
             single = new & np.append(new[1:], True)
-            ends = np.cumsum(np.bincount(part, minlength=fragments))
-            for f, end in enumerate(ends):
-                own = slice(ends[f - 1] if f else 0, end)
-                h, o, one = hashes[own], owner[own], single[own]
-                if len(h):
-                    columns = (h[one], o[one], h[~one & new[own]],
-                               np.bincount(o[~one], minlength=len(keys)).astype(np.uint32), keys, sizes)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([f]), *(pa.array([c.tobytes()]) for c in columns)],
-                        ["fragment", "alone", "owner", "again", "counts", "keys", "sizes"])
+            local = np.bincount(owner[order[~single]], minlength=len(keys)).astype(np.uint32)
+            again, alone = ordered[new & ~single], np.sort(order[single])
+            hashes, owner = hashes[alone], owner[alone]
+            part, part_again = hashes % np.uint64(fragments), again % np.uint64(fragments)
+            order = np.argsort(part, kind="stable")
+            hashes, owner, ends = hashes[order], owner[order], np.searchsorted(part[order], np.arange(fragments + 1))
+            for f in range(fragments):
+                own = slice(ends[f], ends[f + 1])
+                columns = (short(hashes[own]), np.bincount(owner[own], minlength=len(keys)).astype(np.uint32),
+                           short(again[part_again == f]), local if f == 0 else np.zeros_like(local), keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f]), *(pa.array([c.tobytes()]) for c in columns)],
+                    ["fragment", "alone", "held", "again", "local", "keys"])
 
     def match(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -140,30 +146,34 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(r[name], kind) for r in rows]
 
-        alone, owners, names = read("alone", np.uint64), read("owner", np.uint32), read("keys", np.int64)
-        again = np.unique(np.concatenate(read("again", np.uint64)))
-        # A shingle is shared if sets with different keys hold it.
-        hashes = np.concatenate([*alone, again])
+        names, again = read("keys", np.int64), np.concatenate(read("again", np.uint32))
+        owners = [np.repeat(np.arange(len(held)), held) for held in read("held", np.uint32)]
+        # A shingle is shared if sets with different keys hold it, or several sets of one task.
+        hashes = np.concatenate([*read("alone", np.uint32), again])
         keys = np.concatenate([*(k[o] for k, o in zip(names, owners)), np.zeros(len(again), np.int64)])
+        if not len(hashes):
+            hashes, keys = np.zeros(1, np.uint32), np.zeros(1, np.int64)
         order = np.argsort(hashes)
-        hashes, keys = hashes[order], keys[order]
-        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        several = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
-        shared = np.union1d(hashes[starts[several]], again)
-        found = []
-        for own, owner, local, keys, sizes in zip(alone, owners, read("counts", np.uint32), names,
-                                                  read("sizes", np.int64)):
-            total = np.bincount(owner[np.isin(own, shared, assume_unique=True)], minlength=len(keys)) + local
-            some = total > 0
-            found.append((keys[some], sizes[some], total[some].astype(np.int64)))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["key", "size", "shared"])
+        starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+        several = np.minimum.reduceat(keys[order], starts) != np.maximum.reduceat(keys[order], starts)
+        shared = np.empty(len(hashes), bool)
+        shared[order] = np.repeat(several, np.diff(np.append(starts, len(hashes))))
+        found, at = [], 0
+        for key, owner, local in zip(names, owners, read("local", np.uint32)):
+            total = np.bincount(owner[shared[at:at + len(owner)]], minlength=len(key)) + local
+            at += len(owner)
+            found.append((key[total > 0], total[total > 0].astype(np.int64)))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["key", "shared"])
 
     dealt = docs.select(text).mapInArrow(
-        deal, "fragment long, alone binary, owner binary, again binary, counts binary, keys binary, sizes binary")
-    matched = dealt.groupBy("fragment").applyInArrow(match, "key long, size long, shared long")
-    least = F.least(F.ceil(F.col("size") / 8), F.ceil(F.ceil(F.col("size") * percent / 100) / 8))
-    # Equal sets in different tasks count each shingle once per task, so more may pass, never fewer.
-    return matched.groupBy("key", "size").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("key")
+        deal, "fragment long, alone binary, held binary, again binary, local binary, keys binary")
+    return (dealt.groupBy("fragment").applyInArrow(match, "key long, shared long")
+            .groupBy("key").agg(F.sum("shared").alias("shared")))
+
+
+def short(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of each hash that do not tell its fragment."""
+    return (hashes >> np.uint64(16)).astype(np.uint32)
 
 
 def shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
@@ -180,29 +190,76 @@ def shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
     return docs.select(text).mapInArrow(run, "key long, size long, hashes array<long>")
 
 
+def slot_levels(sets: DataFrame) -> np.ndarray:
+    """How common the shingles of each of ``SLOTS`` slots are, in eighths of a doubling.
+
+    One byte a slot, whatever the number of texts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            slots, n = np.unique(batch.column("hashes").flatten().to_numpy() & (SLOTS - 1), return_counts=True)
+            total[slots] += n.astype(np.uint32)
+        for block, counts in enumerate(np.split(total, SLOT_BLOCKS)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()])], ["block", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table["counts"].to_pylist())
+        levels = np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
+        return pa.table([table["block"][:1], pa.array([levels.tobytes()])], ["block", "levels"])
+
+    levels = np.zeros((SLOT_BLOCKS, SLOTS // SLOT_BLOCKS), np.uint8)
+    for row in (sets.select("hashes").mapInArrow(count, "block long, counts binary")
+                .groupBy("block").applyInArrow(add_up, "block long, levels binary").collect()):
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(-1)
+
+
 def rare_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """``hash``, ``key``, ``size`` and ``weight`` for the rarest shingles of each set.
+    """``hash``, ``key`` and ``weight`` for the rarest shingles of each set.
 
-    Similar sets share at least one of them.  Shingles of one set only are left
-    out, but count.  ``weight`` tells how common a set's shingles are.
+    Similar sets share at least one of them, as all sets order their shingles
+    alike: by the level of a shingle's slot, then by hash.  Shingles that only
+    one set has among its rarest are left out.  ``weight`` tells how common a
+    set's shingles are.
     """
-    postings = sets.select("key", "size", F.explode("hashes").alias("hash"))
-    common = postings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    by_set = postings.join(common, "hash").groupBy("key", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("shared"), F.sum("n").alias("weight"))
-    rare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("shared"))
-    return (by_set.where(rare > 0)
-            .select("key", "size", (F.col("weight") / F.col("size")).alias("weight"),
-                    F.explode(F.slice("shared.hash", 1, rare.cast("int"))).alias("hash")))
+    levels = slot_levels(sets)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes = batch.column("hashes").flatten().to_numpy()
+            sizes, keys = batch.column("size").to_numpy(), batch.column("key").to_numpy()
+            if not len(sizes):
+                continue
+            owner, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+            n = levels[hashes & (SLOTS - 1)]
+            weight = np.add.reduceat(n.astype(float), starts) / sizes
+            order = np.lexsort((hashes, n, owner))
+            rare = np.arange(len(hashes)) - starts[owner] < (sizes - shared_at_least(sizes, percent) + 1)[owner]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[order[rare]]), pa.array(keys[owner[rare]]), pa.array(weight[owner[rare]])],
+                ["hash", "key", "weight"])
+
+    postings = staged(sets.mapInArrow(pick, "hash long, key long, weight double"), "similar-texts")
+    common = postings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return postings.join(common, "hash", "left_semi")
 
 
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar: overlaps are counted per fragment and summed."""
-    a = fragments.select(F.col("key").alias("a"), "part", F.col("size").alias("size_a"), F.col("hashes").alias("x"))
-    b = fragments.select(F.col("key").alias("b"), "part", F.col("size").alias("size_b"), F.col("hashes").alias("y"))
+
+    def in_parts(hashes: str):
+        return F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.filter(
+            hashes, lambda h: F.shiftrightunsigned(h, 61) == p)))
+
+    a = sets.join(pairs.withColumnRenamed("a", "key"), "key").select(
+        F.col("key").alias("a"), "b", F.col("size").alias("size_a"), in_parts("hashes").alias("part", "x"))
+    b = sets.join(pairs.select(F.col("b").alias("key")), "key", "left_semi").select(
+        F.col("key").alias("b"), F.col("size").alias("size_b"), in_parts("hashes").alias("part", "y"))
     total = F.col("size_a") + F.col("size_b")
-    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return (parts.join(a, ["a", "part"]).join(b, ["b", "part"])
+    return (a.join(b, ["b", "part"])
             .groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size(F.array_intersect("x", "y"))).alias("overlap"))
             .where(F.col("overlap") * (100 + percent) >= total * percent).select("a", "b"))
 
@@ -243,7 +300,7 @@ def links_in_blocks(apart: DataFrame, sets: DataFrame, labels: DataFrame, percen
     groups = hoods.groupBy("hood", "label").agg(F.count("*").alias("n"))
     counts = (groups.groupBy("hood").agg(F.sum("n").alias("texts"), F.max(F.struct("n", "label")).alias("main"))
               .where("texts > main.n"))
-    members = hoods.join(counts, "hood").join(sets, "key")
+    members = staged(hoods.join(counts, "hood"), "similar-texts").join(sets, "key")
 
     def blocks(texts):
         return F.ceil(texts / BLOCK_TEXTS).cast("int")
@@ -297,9 +354,6 @@ def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
 def group_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``key`` and ``label`` of every set that may have a similar one; equal labels are connected."""
     postings = staged(rare_postings(sets, percent), "similar-texts")
-    fragments = staged(sets.select("key", "size", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.filter("hashes", lambda h: F.shiftrightunsigned(h, 61) == p)))
-        .alias("part", "hashes")), "similar-texts")
     labels = staged(postings.select("key", F.col("key").alias("label")).distinct(), "similar-texts")
     for turn in range(STAR_ROUNDS + 1):
         labelled = postings.join(labels, "key")
@@ -317,7 +371,7 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
         pairs = staged(apart.groupBy("key", "hub").count()
                        .groupBy("key").agg(F.max(F.struct("count", "hub")).alias("most"))
                        .select(F.col("key").alias("a"), F.col("most.hub").alias("b")), "similar-texts")
-        labels = merge_labels(labels, similar_pairs(pairs, fragments, percent))
+        labels = merge_labels(labels, similar_pairs(pairs, sets, percent))
 
 
 def group_similar(docs: DataFrame, text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -334,8 +388,10 @@ def group_similar(docs: DataFrame, text: str = "text", words: int = WORDS, perce
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = staged(text_sets(docs, text, words), "similar-texts")
     near = with_neighbours(docs, text, words, percent, fragments)
-    first = (known.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-             .join(near, "key", "left_semi").select("doc_id"))
+    size = F.col("size")
+    least = F.least(F.ceil(size / 8), F.ceil(F.ceil(size * percent / 100) / 8))
+    first = staged(known.where("key is not null").groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
+                   .join(near, "key").where(F.col("shared") >= least).select("doc_id"), "similar-texts")
     sets = staged(shingle_sets(docs.join(first, "doc_id", "left_semi"), text, words).dropDuplicates(["key"]),
                   "similar-texts")
     labels = group_sets(sets, percent)
