@@ -71,13 +71,14 @@ def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None =
     while True:
         job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path, batch_bytes), hook)
         job.sweep()
+        still_pending = len(pending)
         try:
             job.run_available()
             return config, restarts
         except StreamingQueryException:
-            restarts += 1
-            if restarts > len(stops) + 3:
+            if len(pending) == still_pending:  # not a stop that was asked for
                 raise
+            restarts += 1
 
 
 def ingest_hourly_avro(spark: SparkSession, data_dir: str) -> DataFrame:
