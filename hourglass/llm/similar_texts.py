@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS = 5
 PERCENT = 75
-# Fragments of a text when two are compared, and shingles of a fragment when blocks are.
+# Fragments of a text when two are compared, a power of two, and shingles of a fragment when blocks are.
 PARTS = 4
 PART_COLUMNS = 8192
 STAR_ROUNDS = 2
@@ -252,7 +252,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def in_parts(hashes: str):
         return F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.filter(
-            hashes, lambda h: F.shiftrightunsigned(h, 61) == p)))
+            hashes, lambda h: F.shiftrightunsigned(h, 65 - PARTS.bit_length()) == p)))
 
     a = sets.join(pairs.withColumnRenamed("a", "key"), "key").select(
         F.col("key").alias("a"), "b", F.col("size").alias("size_a"), in_parts("hashes").alias("part", "x"))
