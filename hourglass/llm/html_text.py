@@ -4,7 +4,8 @@ Every element gets the characters outside links that it holds per tag.  The
 element whose children have the highest sum of densities is the core of the
 article; its ancestors are part of the article while their own density stays
 at or above that of the page body.  Navigation, forms, adverts, comments and
-the like are left out by tag and by class, id or role before densities count.
+the like are left out by tag and by class, id or role before densities count;
+an element that holds the article itself stays, whatever its names are.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ AROUND = re.compile(
     r"breadcrumbs?|sidebar|side|widget|footer|comments?|disqus|replies|respond|cookies?|consent|gdpr|"
     r"notice|notices|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|"
     r"related|recommended|pagination|pager|complementary|contentinfo|search|masthead|header)($|[\s_-])", re.I)
+# What a page has or lacks, as in "has-sidebar", says nothing about the element itself.
+MODIFIER = re.compile(r"(^|[\s_-])(has|no|with|without)[_-]\S*", re.I)
+# A whole name such as "comments" is only doubted if the rest of the page has less than this part of its text.
+DOUBTED = 10
 # An element that opens closes an open one of these, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -42,12 +47,14 @@ ARTICLE = frozenset(("article", "main"))
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "left_out", "link", "chars", "tags")
+    __slots__ = ("tag", "parent", "children", "left_out", "link", "chars", "tags", "around")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool = False, link: bool = False):
         self.tag, self.parent, self.left_out, self.link = tag, parent, left_out, link
         self.children: list[Element] = []
         self.chars = self.tags = 0
+        # How sure its names are that it lies around an article: 0, 1 or DOUBTED.
+        self.around = 0
 
 
 class PageReader(HTMLParser):
@@ -68,13 +75,15 @@ class PageReader(HTMLParser):
             self._close(("p",), stop=("table", "div", "article", "section", "li", "td", "blockquote"))
         if tag in CLOSES:
             self._close(CLOSES[tag], stop=("ul", "ol", "dl", "table", "select"))
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        names = MODIFIER.sub(" ", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
         inside = self._inside_article()
+        around = (bool(names) and tag not in ("body", *ARTICLE) and bool(AROUND.search(names))
+                  and not (inside and tag == "header"))
         left_out = (self.at.left_out or tag in LEFT_OUT or tag == "header" and not inside
-                    or any(k == "hidden" for k, _ in attrs)
-                    or bool(names) and tag not in ("body", *ARTICLE) and bool(AROUND.search(names))
-                    and not (inside and tag == "header"))
+                    or any(k == "hidden" for k, _ in attrs) or around and tag in INLINE)
         new = Element(tag, self.at, left_out, self.at.link or tag == "a")
+        if around and not left_out:
+            new.around = DOUBTED if any(map(AROUND.fullmatch, names.split())) else 1
         self.at.children.append(new)
         self.at = new
         if tag == "body":
@@ -114,8 +123,52 @@ class PageReader(HTMLParser):
         return node is not None
 
 
+def leave_out_by_name(root: Element) -> None:
+    """Leaves out the elements whose names say that they lie around the article, but for those that hold it.
+
+    One holds it if the only article or main elements are inside, or if most
+    of the text is: of the page's where it has no such element, else of the
+    article's around it.
+    """
+    order = [root]
+    for node in order:
+        order += [c for c in node.children if not c.left_out]
+    if not any(node.around for node in order):
+        return
+    chars = {id(node): node.chars for node in order}
+    articles = {id(node): int(node.tag in ARTICLE) for node in order}
+    for node in reversed(order[1:]):
+        chars[id(node.parent)] += chars[id(node)]
+        articles[id(node.parent)] += articles[id(node)]
+
+    while True:
+        seen, named = [(root, None)], []
+        for node, article in seen:
+            article = node if node.tag in ARTICLE else article
+            for c in node.children:
+                if not c.left_out:
+                    (named if c.around else seen).append((c, article))
+        rest = sum(node.chars for node, _ in seen)
+        found = any(node.tag in ARTICLE and chars[id(node)] for node, _ in seen)
+
+        def holds_it(node: Element, article: Element | None) -> bool:
+            own = chars[id(node)]
+            if article:
+                return own > node.around * (chars[id(article)] - own)
+            return not found and own > 0 and (
+                node.around == 1 and articles[id(node)] > 0 or own > node.around * rest)
+
+        holders = [node for node, article in named if holds_it(node, article)]
+        if not holders:
+            break
+        max(holders, key=lambda node: (articles[id(node)] > 0, chars[id(node)])).around = 0
+    for node, _ in named:
+        node.left_out = True
+
+
 def main_element(page: PageReader) -> Element:
     """The element that holds the article."""
+    leave_out_by_name(page.body or page.root)
     order = [page.body or page.root]
     for node in order:
         order += [c for c in node.children if not c.left_out]
