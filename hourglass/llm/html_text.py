@@ -3,7 +3,9 @@
 Every element gets the characters outside links that it holds per tag.  The
 element whose children have the highest sum of densities is the core of the
 article; its ancestors are part of the article while their own density stays
-at or above that of the page body.  Navigation, forms, adverts, comments and
+at or above that of the page body.  Where text as dense as the body's lies
+outside of what was found, and no article element says otherwise, the whole
+body is the article.  Navigation, forms, adverts, comments and
 the like are left out by tag and by class, id or role before densities count;
 an element that holds the article itself stays, whatever its names are.
 """
@@ -187,7 +189,19 @@ def main_element(page: PageReader) -> Element:
         node = node.parent
         if node is not order[0] and density(node) >= least or node.tag in ARTICLE:
             best = node
-    return best
+    if best.tag in ARTICLE:
+        return best
+    inside = {id(best)}
+    for node in order:
+        if node.parent and id(node.parent) in inside:
+            inside.add(id(node))
+    above, node = set(), best
+    while node is not order[0]:
+        node = node.parent
+        above.add(id(node))
+    more = any(node.chars and density(node) >= least for node in order
+               if node.tag not in INLINE and id(node) not in inside and id(node) not in above)
+    return order[0] if more else best
 
 
 def main_text(html: str) -> str:
