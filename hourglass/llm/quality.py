@@ -34,6 +34,8 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 BULLETS = ("- ", "* ", "• ", "‣ ", "◦ ")
 MIN_WORDS = 50
+# Words among which distinct ones are counted: their share falls with the length of any text.
+VOCABULARY_WORDS = 10_000
 
 
 @dataclass
@@ -77,6 +79,12 @@ class Page:
                 covered = i + 3
         return total
 
+    @cached_property
+    def distinct_words(self) -> int:
+        """Distinct words of each window of ``VOCABULARY_WORDS`` words, summed."""
+        return sum(len(set(self.words[at:at + VOCABULARY_WORDS]))
+                   for at in range(0, len(self.words), VOCABULARY_WORDS))
+
     @cached_property
     def failed_base(self) -> bool:
         return len(self.words) < MIN_WORDS or 2 * self.repeated_words > len(self.words)
@@ -100,7 +108,7 @@ RULES = (
          > 9 * len(p.lines)),
     Rule("cut lines", lambda p: 2 * sum(x.rstrip().endswith(("...", "…")) for x in p.lines)
          > len(p.lines)),
-    Rule("vocabulary", lambda p: 20 * len(set(p.words)) < len(p.words)),
+    Rule("vocabulary", lambda p: 20 * p.distinct_words < len(p.words)),
 )
 
 
