@@ -1,16 +1,16 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A word's probability depends on the kind of word before it.  Every kind has
-its restaurant, where the word's occurrences sit at tables; the tables of all
-kinds are customers of one parent restaurant, whose own tables are spelled by
-byte trigrams that back off to bigrams, bytes and chance.  Gibbs sweeps draw
-the seating of each word given the totals of all others; several seatings are
-drawn at the end and their predictive probabilities averaged.  All words that
-were not learned are one more word, with what the spellings of the learned ones
-leave.
-
-Counts are kept for every distinct word of the corpus and joined with the
-words of the documents, so the model grows with its input and no task or
+A word's probability depends on the word before it.  Every preceding word has
+its restaurant, where the occurrences of the words after it sit at tables; the
+tables of all these are customers of one parent restaurant, whose own tables
+are spelled by byte trigrams that back off to bigrams, bytes and chance.
+Several seatings are drawn side by side by Gibbs sweeps, each given the totals
+of the sweep before, and their predictive probabilities averaged.  All words
+that were not learned are one more word, with what the spellings of the learned
+ones leave.
+
+Counts are kept for every distinct pair of words of the corpus and joined with
+the pairs of the documents, so the model grows with its input and no task or
 driver ever holds it.
 """
 
@@ -30,34 +30,21 @@ from hourglass.llm.batches import raw_texts, slices, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Kinds of the preceding word: none, end of a sentence, end of a clause, other sign
-# or digit, up to three letters, more letters.
-KINDS = 6
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS = 3
 SEATINGS = 4
 # Customers beyond this many are seated in groups of a 32nd of those before them.
 ONE_BY_ONE = 64
 END = b""
-
-
-def kind_of(word: bytes) -> int:
-    last = word[-1:]
-    if last in (b".", b"!", b"?"):
-        return 1
-    if last in (b",", b";", b":"):
-        return 2
-    if last < b"a" or b"z" < last < b"\x80":
-        return 3
-    return 4 if len(word) <= 3 else 5
+PAIR_ROWS = 10_000
 
 
 def index_words(docs: DataFrame, text: str) -> DataFrame:
-    """The words of all documents, one row per word and batch of documents.
+    """The pairs of neighbouring words of all documents, one row per pair and batch of documents.
 
-    ``word``; ``n0`` ...: its occurrences after each kind of word in documents
-    to learn from; ``docs`` and ``uses``: packed document ids with
-    ``count * KINDS + kind``.  Every text ends with one ``END``.
+    ``context`` and ``word``; ``n``: occurrences in documents to learn from;
+    ``docs`` and ``uses``: packed document ids with the count in each.  Every
+    text ends with one ``END`` and begins after one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,31 +61,31 @@ def index_words(docs: DataFrame, text: str) -> DataFrame:
             if not parts:
                 continue
             word = np.concatenate(parts)
-            sizes = np.array(list(map(len, parts)))
-            kinds = np.fromiter(map(kind_of, codes), np.int64, len(codes))
-            before = np.zeros(len(word), np.int64)
-            before[1:] = kinds[word[:-1]]
-            before[np.cumsum(sizes)[:-1]] = 0
-            owner = np.repeat(np.arange(len(parts)), sizes)
-            key, count = np.unique((word * KINDS + before) * len(parts) + owner, return_counts=True)
-            owner, use = key % len(parts), key // len(parts)
-            word, kind = use // KINDS, use % KINDS
+            before = np.append(0, word[:-1])
+            owner = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+            pairs, pair = np.unique(before * len(codes) + word, return_inverse=True)
+            key, count = np.unique(pair * len(parts) + owner, return_counts=True)
+            owner, pair = key % len(parts), key // len(parts)
             learn = ~np.array(batch.column("held_out").to_pylist(), bool)
-            learned = np.bincount(use, count * learn[owner], minlength=len(codes) * KINDS).reshape(-1, KINDS)
-            ends = np.append(0, np.cumsum(np.bincount(word, minlength=len(codes))))
+            learned = np.bincount(pair, count * learn[owner], minlength=len(pairs)).astype(np.int64)
+            ends = np.append(0, np.cumsum(np.bincount(pair, minlength=len(pairs))))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
+            names = pa.array(list(codes), pa.binary())
 
             def packed(values: np.ndarray) -> pa.Array:
-                return pa.Array.from_buffers(pa.binary(), len(codes), [
+                return pa.Array.from_buffers(pa.binary(), len(pairs), [
                     None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(codes), pa.binary()), *(pa.array(c.astype(np.int64)) for c in learned.T),
-                 packed(ids), packed((count * KINDS + kind).astype(np.uint32))],
-                ["word", *(f"n{k}" for k in range(KINDS)), "docs", "uses"])
+            # A long word may stand in many pairs: few rows at a time keep a batch's words small.
+            columns = [pa.array(learned), packed(ids), packed(count.astype(np.uint32))]
+            for at in range(0, len(pairs), PAIR_ROWS):
+                own = pairs[at:at + PAIR_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(own // len(codes))), names.take(pa.array(own % len(codes))),
+                     *(c.slice(at, PAIR_ROWS) for c in columns)], ["context", "word", "n", "docs", "uses"])
 
-    counts = ", ".join(f"n{k} long" for k in range(KINDS))
-    return docs.select("doc_id", text, "held_out").mapInArrow(run, f"word binary, {counts}, docs binary, uses binary")
+    return docs.select("doc_id", text, "held_out").mapInArrow(
+        run, "context binary, word binary, n long, docs binary, uses binary")
 
 
 def trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,38 +147,53 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generato
     return tables
 
 
-class Seating:
-    """Draws the tables of words given the totals of all restaurants."""
+def each(name: str) -> list[str]:
+    """The columns that hold ``name`` for each seating."""
+    return [f"{name}{k}" for k in range(SEATINGS)]
+
+
+def read_columns(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return np.stack([batch.column(c).to_numpy() for c in each(name)], 1).astype(float)
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, root_tables: float, unknown: float = 0.5):
-        self.customers, self.tables, self.root_tables = customers, tables, root_tables
-        self.unknown = unknown
 
-    def draw(self, n: np.ndarray, spelled: np.ndarray, rng: np.random.Generator):
-        """Tables per kind, tables in the parent and the parent's probability of each word."""
-        tables = (n > 0).astype(float)
-        for _ in range(2):
-            guests = tables.sum(1)
-            parents = draw_tables(guests, (STRENGTH + DISCOUNT * self.root_tables) * spelled, rng)
-            p = ((guests - DISCOUNT * parents + (STRENGTH + DISCOUNT * self.root_tables) * spelled)
-                 / (STRENGTH + self.tables.sum()))
-            tables = np.stack([draw_tables(n[:, k], (STRENGTH + DISCOUNT * self.tables[k]) * p, rng)
-                               for k in range(KINDS)], 1)
-        return tables, parents, p
+def seeded(words: list[bytes]) -> np.random.Generator:
+    """A generator that a repeated task seeds alike."""
+    return np.random.default_rng(zlib.crc32(b" ".join(words[:100])))
+
+
+def seat_tables(seated: DataFrame, spelling: Spelling, root_tables: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """``word``, its learned occurrences ``total`` and its probabilities ``p0`` ... in the parent restaurant.
+
+    Also returns how many tables the parent has in each seating.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            if not words:
+                continue
+            guests, rng = read_columns(batch, "t"), seeded(words)
+            spelled = np.where(guests.any(1), spelling.words(words), 0.0)
+            tables = [draw_tables(g, (STRENGTH + DISCOUNT * n) * spelled, rng) for g, n in zip(guests.T, root_tables)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("total"), pa.array(spelled), *map(pa.array, guests.T.copy()),
+                 *map(pa.array, tables)], ["word", "total", "spelled", *each("t"), *each("r")])
 
-    def predict(self, n: np.ndarray, spelled: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """Probability of each word after each kind of word."""
-        spelled = np.where(n.any(1), spelled, self.unknown)
-        tables, _, p = self.draw(n, spelled, rng)
-        return ((n - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.tables) * p[:, None])
-                / (STRENGTH + self.customers))
+    guests = seated.groupBy("word").agg(F.sum("n").alias("total"), *[F.sum(c).alias(c) for c in each("t")])
+    words = staged(guests.mapInArrow(run, "word binary, total long, spelled double, " + ", ".join(
+        f"{c} double" for c in each("t") + each("r"))), "seating-model")
+    known, *sums = [x or 0.0 for x in words.agg(*[F.sum(c) for c in ["spelled", *each("t"), *each("r")]]).first()]
+    spelled = F.when(F.col("total") > 0, F.col("spelled")).otherwise(max(1 - known, 1e-6))
+    p = [((F.col(t) - DISCOUNT * F.col(r) + (STRENGTH + DISCOUNT * tables) * spelled) / (STRENGTH + customers)).alias(p)
+         for t, r, p, customers, tables in zip(each("t"), each("r"), each("p"), sums, sums[SEATINGS:])]
+    return words.select("word", "total", *p), np.array(sums[SEATINGS:])
 
 
-def read_words(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.random.Generator]:
-    """A batch's words and counts, and a generator that a repeated task seeds alike."""
-    words = batch.column("word").to_pylist()
-    n = np.stack([batch.column(f"n{k}").to_numpy() for k in range(KINDS)], 1).astype(float)
-    return words, n, np.random.default_rng(zlib.crc32(b" ".join(words[:100])))
+def with_restaurants(seated: DataFrame, words: DataFrame) -> DataFrame:
+    """``seated`` with the parent's probabilities and the ``customers`` and tables, ``c0`` ..., of each context."""
+    contexts = seated.groupBy("context").agg(
+        F.sum("n").alias("customers"), *[F.sum(t).alias(c) for t, c in zip(each("t"), each("c"))])
+    return seated.join(words, "word").join(contexts, "context")
 
 
 def learn_spelling(words: DataFrame) -> Spelling:
@@ -203,37 +205,33 @@ def learn_spelling(words: DataFrame) -> Spelling:
                 codes, counts = np.unique(trigrams(batch.column("word").to_pylist())[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-    known = words.where(" + ".join(f"n{k}" for k in range(KINDS)) + " > 0").select("word")
+    known = words.where("n > 0").select("word")
     rows = known.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     return Spelling(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(float))
 
 
-def seat_words(words: DataFrame, spelling: Spelling) -> Seating:
-    """Totals of the restaurants after the Gibbs sweeps."""
-    sums = [F.sum(f"n{k}").alias(f"n{k}") for k in range(KINDS)]
-    sums += [F.count_if(F.col(f"n{k}") > 0).alias(f"t{k}") for k in range(KINDS)]
-    row = words.agg(*sums).first()
-    seating = Seating(np.array([row[f"n{k}"] or 0 for k in range(KINDS)], float),
-                      np.array([row[f"t{k}"] or 0 for k in range(KINDS)], float),
-                      float(max((row[f"t{k}"] or 0 for k in range(KINDS)))))
+def seat_pairs(pairs: DataFrame, spelling: Spelling, distinct: int) -> DataFrame:
+    """``context``, ``word``, ``total`` and ``p``, the log10 probability of the word after the context."""
 
-    names = [*(f"t{k}" for k in range(KINDS)), "root", "known"]
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n, rng = batch.column("n").to_numpy().astype(float), seeded(batch.column("word").to_pylist())
+                pull = (STRENGTH + DISCOUNT * read_columns(batch, "c")) * read_columns(batch, "p")
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("context", "word", "n")),
+                     *(pa.array(draw_tables(n, own, rng)) for own in pull.T)], ["context", "word", "n", *each("t")])
+
+    seated = pairs.select("*", *[F.col("n").cast("boolean").cast("double").alias(t) for t in each("t")])
+    words, tables = seat_tables(seated, spelling, np.full(SEATINGS, float(distinct)))
     for _ in range(SWEEPS):
-        def run(batches: Iterator[pa.RecordBatch], seating: Seating = seating) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(KINDS + 2)
-            for batch in batches:
-                own, n, rng = read_words(batch)
-                if own:
-                    spelled = spelling.words(own)
-                    tables, parents, _ = seating.draw(n, spelled, rng)
-                    total += [*tables.sum(0), parents.sum(), spelled[n.any(1)].sum()]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in total], names)
-
-        row = words.mapInArrow(run, ", ".join(f"{c} double" for c in names)).agg(
-            *[F.sum(c) for c in names]).first()
-        *tables, root_tables, known = [x or 0.0 for x in row]
-        seating = Seating(seating.customers, np.array(tables), root_tables, max(1 - known, 1e-6))
-    return seating
+        seated = staged(with_restaurants(seated, words).mapInArrow(
+            draw, "context binary, word binary, n long, " + ", ".join(f"{t} double" for t in each("t"))), "seating-model")
+        words, tables = seat_tables(seated, spelling, tables)
+    p = sum((F.col("n") - DISCOUNT * F.col(t) + (STRENGTH + DISCOUNT * F.col(c)) * F.col(p))
+            for t, c, p in zip(each("t"), each("c"), each("p"))) / (SEATINGS * (STRENGTH + F.col("customers")))
+    return with_restaurants(seated, words).select(
+        "context", "word", "total", F.log10(F.greatest(p, F.lit(1e-300))).alias("p"))
 
 
 def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -249,26 +247,13 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), text, F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    counts = [f"n{k}" for k in range(KINDS)]
     index = staged(index_words(docs, text), "seating-model")
-    words = staged(index.groupBy("word").agg(*[F.sum(c).alias(c) for c in counts]), "seating-model")
+    pairs = staged(index.groupBy("context", "word").agg(F.sum("n").alias("n")), "seating-model")
+    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n")), "seating-model")
     spelling = learn_spelling(words)
-    seating = seat_words(words, spelling)
-    learned = F.expr(" + ".join(counts))
-    tokens, distinct = words.agg(F.sum(learned), F.count_if(learned > 0)).first()
+    tokens, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     tokens = tokens or 0
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, n, rng = read_words(batch)
-            if own:
-                spelled = spelling.words(own)
-                p = sum(seating.predict(n, spelled, rng) for _ in range(SEATINGS)) / SEATINGS
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("word"), pa.array(n.sum(1).astype(np.int64)),
-                     *(pa.array(np.log10(c).astype(np.float32)) for c in np.maximum(p, 1e-300).T)],
-                    ["word", "n", *(f"p{k}" for k in range(KINDS))])
-
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -278,14 +263,12 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             return ids, np.stack([np.bincount(where, v, minlength=len(ids)) for v in values])
 
         for batch in batches:
-            uses = np.frombuffer(b"".join(batch.column("uses").to_pylist()), np.uint32).astype(np.int64)
+            times = np.frombuffer(b"".join(batch.column("uses").to_pylist()), np.uint32).astype(np.int64)
             ids = np.frombuffer(b"".join(batch.column("docs").to_pylist()), np.int64)
             row = np.repeat(np.arange(batch.num_rows), np.fromiter(map(len, batch.column("uses").to_pylist()), int) // 4)
-            n, times = batch.column("n").to_numpy()[row], uses // KINDS
-            p = np.stack([batch.column(f"p{k}").to_numpy() for k in range(KINDS)])
+            n, p = batch.column("total").to_numpy()[row], batch.column("p").to_numpy()[row]
             parts.append((ids, np.stack([
-                times, times * (n > 0), times * np.log10((n + 1) / (tokens + distinct + 1)),
-                times * p[uses % KINDS, row].astype(float)])))
+                times, times * (n > 0), times * np.log10((n + 1) / (tokens + distinct + 1)), times * p])))
             if len(parts) > 1 and sum(len(x) for x, _ in parts[1:]) > 2 * max(len(parts[0][0]), 500_000):
                 parts = [merged()]
         if parts:
@@ -294,10 +277,9 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
                 [pa.array(ids), *(pa.array(v.astype(np.int64)) for v in values[:2]), *map(pa.array, values[2:])],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    predicted = staged(words.mapInArrow(
-        predict, "word binary, n long, " + ", ".join(f"p{k} float" for k in range(KINDS))), "seating-model")
+    predicted = staged(seat_pairs(pairs, spelling, distinct), "seating-model")
     sums = ("n_tokens", "n_known", "base_score", "score")
-    return (index.select("word", "docs", "uses").join(predicted, "word")
+    return (index.select("context", "word", "docs", "uses").join(predicted, ["context", "word"])
             .mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
