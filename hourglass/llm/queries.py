@@ -7,12 +7,13 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import (html_text, language_mixture, line_runs, packing, pieces, quality, seating_model, secrets,
-                           similar_texts, top_products)
+from hourglass.llm import (hard_negatives, html_text, language_mixture, line_runs, merkle, packing, pieces, quality,
+                           seating_model, secrets, similar_texts, top_products, toxicity)
 from hourglass.sources.tables import read_table
 
 
@@ -82,3 +83,37 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", share_of("doc_id", 7) == 2)
     scored = seating_model.score_texts(docs)
     return scored.withColumn("held_out", share_of("doc_id", 7) == 2)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of the table, proved for a copy in which a third is altered.
+
+    A third of the documents, chosen by id, are lower-cased in the copy; a proof
+    holds for a document that was left as it is and fails for an altered one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", merkle.digest_of(*fields, "text").alias("leaf"),
+                         F.when(share_of("doc_id", 3) == 0, merkle.digest_of(*fields, altered)).alias("copy"))
+    proved = merkle.manifest(leaves, "lang", "doc_id", "leaf")
+    folded = merkle.refold(F.coalesce("copy", "leaf"), "proof")
+    return (proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels is wrong on purpose, as in real data."""
+    rows = read_table(spark, data_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", shifted), F.col("id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is; the labels of a fifth of them are held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(share_of("doc_id", 5) != 0)
+    examples = toxicity.learn_examples(docs, labels)
+    scored = toxicity.score_toxicity(docs, examples)
+    return scored.select("doc_id", (share_of("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "evidence")
