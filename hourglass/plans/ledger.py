@@ -98,12 +98,14 @@ def advance_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_max = routed.groupBy("topic", "partition").agg(F.max("offset").alias("batch_max"))
     stored = _ledger(spark, data_dir).where(F.col("client_id") == INGEST_CLIENT)
     advanced = G.advance_processed(stored, batch_max, INGEST_CLIENT)
-    # the moved offsets go to a ledger below the checkpoint root, as the job would store them
-    store = LedgerStore(spark, new_work_dir(spark, "advanced-ledger"))
-    store.append(PROCESSED, 0, 0, advanced.where(F.col("replaced")).select(
-        "client_id", "topic", "partition", F.col("new_processed").alias("offset"),
-        F.lit(None).cast("string").alias("broker_host"),
-        F.lit(None).cast("int").alias("broker_port")))
+    # The moved offsets go to a ledger below the checkpoint root, as the job stores
+    # them, and the report is read back from there: the log is decoded once.
+    path = new_work_dir(spark, "advanced-ledger")
+    advanced.write.parquet(f"{path}/report")
+    advanced = spark.read.schema(advanced.schema).parquet(f"{path}/report")
+    LedgerStore(spark, path, INGEST_CLIENT).put(0, 0, "processed", [
+        {"kind": PROCESSED, "topic": r["topic"], "partition": r["partition"], "offset": r["new_processed"]}
+        for r in advanced.where(F.col("replaced")).collect()])
     return advanced
 
 

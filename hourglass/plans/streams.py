@@ -8,6 +8,8 @@ log where it lies.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from hourglass.functions.avro import PERMISSIVE
 from hourglass.operators import output_tree as O
 from hourglass.operators.ledger import advance_processed, ledger_scan
 from hourglass.operators.routing import routed_events, routed_records
+from hourglass.schemas import LOG_SCHEMA
 from hourglass.session import new_work_dir
 from hourglass.sinks import files
 from hourglass.sinks.avro import payload_columns, read_avro, write_avro
@@ -24,8 +27,10 @@ from hourglass.sources.log import log_scan, preview
 from hourglass.sources.settings import routes_of, settings_row, validate_settings
 from hourglass.sources.tables import (BATCH_BYTES, CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
                                       OUT_LISTING, read_log_stream, read_table, table_path)
+from hourglass.streaming.compaction import compact_hours
 from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
-from hourglass.streaming.ingest import IngestConfig, IngestJob, StopRequested, read_committed
+from hourglass.streaming.ingest import (STEPS, IngestConfig, IngestJob, StopRequested, read_committed,
+                                         read_committed_hourly)
 from hourglass.streaming.micro_batches import console_preview, run_micro_batches
 
 INGEST_CLIENT = "ingest-hourly"
@@ -49,17 +54,17 @@ def _ingest_config(spark, data_dir, work, client_id=INGEST_CLIENT) -> IngestConf
 
 
 def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None = None,
-               log_path: str | None = None, batch_bytes: int = BATCH_BYTES, layout: str = "batch"):
+               log_path: str | None = None, batch_bytes: int = BATCH_BYTES, **settings):
     """Run the ingestion job over the log, stopping it at each of ``stops``.
 
     ``stops`` lists (batch_id, step) points; at each the job is stopped and
     started again with the same output, ledger and checkpoint, until the
-    whole log is consumed.  Returns (config, restarts).
+    whole log is consumed.  ``settings`` replace those of the job's
+    configuration.  Returns (config, restarts).
     """
     work = work or new_work_dir(spark, "ingest")
     log_path = log_path or table_path(data_dir, LOG_RECORDS)
-    config = _ingest_config(spark, data_dir, work)
-    config.layout = layout
+    config = replace(_ingest_config(spark, data_dir, work), **settings)
     pending = set(stops)
 
     def hook(batch_id: int, step: str) -> None:
@@ -69,7 +74,8 @@ def run_ingest(spark: SparkSession, data_dir: str, stops=(), work: str | None =
 
     restarts = 0
     while True:
-        job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path, batch_bytes), hook)
+        job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path, batch_bytes), hook,
+                        lambda: spark.read.schema(LOG_SCHEMA).parquet(log_path))
         job.sweep()
         still_pending = len(pending)
         try:
@@ -87,23 +93,70 @@ def ingest_hourly_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(spark, config.output_root, config.ledger_root, config.client_id)
 
 
-# Stop points of the restart check: after reading, after the write, after the
-# marker check but before processed offsets, after processed offsets but
-# before the commit, and after the commit.
-RESTART_STOPS = ((0, "read"), (0, "written"), (0, "marked"), (0, "processed"), (0, "committed"))
+def restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingestion job stopped and restarted after every step; its committed output.
 
+    A log of several files is read in several batches, and each of the first
+    three is stopped.
+    """
+    log_path = table_path(data_dir, LOG_RECORDS)
+    quarter = files.size(spark, log_path) // 4 + 1
+    config, _ = run_ingest(spark, data_dir, [(batch, step) for batch in range(3) for step in STEPS],
+                           batch_bytes=min(quarter, BATCH_BYTES))
+    return read_committed(spark, config.output_root, config.ledger_root, config.client_id)
 
-def restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion job stopped and restarted at many points; its committed output."""
-    config, _ = run_ingest(spark, data_dir, RESTART_STOPS)
+
+def resume_ingest(spark: SparkSession, data_dir: str, work: str | None = None,
+                  reset_policy: str = "latest") -> DataFrame:
+    """Start the ingestion job without a checkpoint, from the offset store; what it wrote, read back.
+
+    The store's processed offsets count for partitions that the job's own
+    ledger below ``work`` does not know.  The ledger's ``starts`` then tell
+    where partitions began and how many retained records a reset skipped.  A
+    further call with the same ``work`` finds nothing left to write.
+    """
+    work = work or new_work_dir(spark, "resume")
+    log_path = table_path(data_dir, LOG_RECORDS)
+    config = replace(_ingest_config(spark, data_dir, work), reset_policy=reset_policy,
+                     checkpoint_location=new_work_dir(spark, "resume-checkpoint"))
+    stored = (ledger_scan(read_table(spark, data_dir, OFFSET_WRITES)).where(F.col("client_id") == config.client_id)
+              .select("topic", "partition", "processed"))
+    job = IngestJob(spark, config, lambda: read_log_stream(spark, log_path),
+                    log_table=lambda: read_table(spark, data_dir, LOG_RECORDS), stored=stored)
+    job.sweep()
+    job.run_available()
     return read_committed(spark, config.output_root, config.ledger_root, config.client_id)
 
 
+def ingest_in_parts(spark: SparkSession, data_dir: str, parts: int, **settings) -> IngestConfig:
+    """Ingest the log in several runs without a common checkpoint; returns the configuration.
+
+    Each run sees more of every partition than the one before, as when records
+    arrive out of order, and writes what is new.
+    """
+    work = new_work_dir(spark, "ingest")
+    log_path = table_path(data_dir, LOG_RECORDS)
+    config = replace(_ingest_config(spark, data_dir, work), **settings)
+    for part in range(parts):
+        def arrived(log: DataFrame, part: int = part) -> DataFrame:
+            return log.where(F.pmod("offset", F.lit(parts)) <= part)
+        config = replace(config, checkpoint_location=f"{work}/checkpoint-{part}")
+        IngestJob(spark, config, lambda: arrived(read_log_stream(spark, log_path)),
+                  log_table=lambda: arrived(read_table(spark, data_dir, LOG_RECORDS))).run_available()
+    return config
+
+
+def compact_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log ingested in two runs, then each route and hour merged into one write; read back."""
+    config = ingest_in_parts(spark, data_dir, 2, layout="hourly")
+    compact_hours(spark, config.output_root, config.ledger_root, config.client_id)
+    return read_committed_hourly(spark, config.output_root, config.ledger_root, config.client_id)
+
+
 def stream_ledger_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger the ingestion job leaves: fetched and processed per partition."""
     config, _ = run_ingest(spark, data_dir)
-    current = LedgerStore(spark, config.ledger_root).current()
-    return current.where(F.col("client_id") == config.client_id).select(
+    return LedgerStore(spark, config.ledger_root, config.client_id).current().select(
         "client_id", "topic", "partition", "fetched", "processed")
 
 

@@ -62,21 +62,6 @@ OFFSET_DOC_TYPE = T.StructType([
     T.StructField("topic", T.StringType()),
 ])
 
-# The ledger kept by the ingestion job: one row per client, kind, batch and
-# partition.  kind is 'fetched' or 'processed'.
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("client_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("epoch", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("write_id", T.StringType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("broker_host", T.StringType()),
-    T.StructField("broker_port", T.IntegerType()),
-])
-
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("is_file", T.BooleanType()),

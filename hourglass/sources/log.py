@@ -92,11 +92,6 @@ def union_streams(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def topic_streams(log: DataFrame, topics: list[str]) -> list[DataFrame]:
-    """One record stream per topic, each a filtered (pushed-down) read."""
-    return [log.where(F.col("topic") == t) for t in topics]
-
-
 def preview(scan: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` records of a scan, in (topic, partition, offset) order.
 

@@ -34,11 +34,10 @@ def run_micro_batches(stream: DataFrame, action: Callable[[DataFrame, int], None
 
 def console_preview(stream: DataFrame, checkpoint: str, rows: int = 10,
                     interval_ms: int | None = None) -> StreamingQuery:
-    """Print the first ``rows`` records of each micro-batch to the console."""
-    writer = (stream.writeStream.format("console").option("numRows", str(rows))
-              .option("truncate", "true").option("checkpointLocation", checkpoint))
-    if interval_ms:
-        writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Print the first ``rows`` records of each micro-batch; only those reach the driver."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.limit(rows).show()
+
+    return start_micro_batches(stream, show, checkpoint, interval_ms)

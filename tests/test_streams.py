@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hourglass.plans import log_audit as log_q
@@ -14,7 +18,11 @@ from hourglass.plans import streams as stream_q
 from hourglass.session import new_work_dir
 from hourglass.sinks.ledger_store import LedgerStore
 from hourglass.sources.tables import read_table
-from hourglass.streaming.ingest import IngestJob, read_committed
+from hourglass.sources.tables import read_log_stream
+from hourglass.streaming.compaction import STEPS as COMPACTION_STEPS
+from hourglass.streaming.compaction import compact_hours
+from hourglass.streaming.ingest import (STEPS, IngestConfig, IngestJob, OutOfRange, StopRequested, read_committed,
+                                        read_committed_hourly)
 
 from model import LogModel, group
 from rows import multiset, write_log_segments
@@ -42,22 +50,29 @@ def test_ingest_writes_each_routed_record_once(spark, sf001, model):
 
 
 def test_restarts_at_every_step_keep_exactly_once(spark, sf001, model):
-    stops = [(0, "read"), (0, "written"), (1, "fetched"), (1, "marked"), (2, "processed"),
+    stops = [(0, "read"), (0, "written"), (1, "fetched"), (1, "marked"), (2, "marked"),
              (2, "committed"), (3, "written")]
     config, restarts = stream_q.run_ingest(spark, sf001, stops, log_path=segmented(spark, sf001), batch_bytes=1)
     assert restarts == len(stops)
     got = read_committed(spark, config.output_root, config.ledger_root, config.client_id)
     assert multiset(got.collect()) == multiset(expected_output(model))
-    # the write stopped in the last batch stays on disk, uncommitted; the sweep reports it
+    # every stopped write stays on disk, uncommitted; the sweep reports it and removes it on request
     job = IngestJob(spark, config, lambda: None)
     swept = job.sweep().collect()
-    assert [r["batch_id"] for r in swept] == [3]
-    assert swept[0]["complete"]
+    assert sorted(r["dir"].split("batch_id=")[1][0] for r in swept) == ["0", "1", "2", "3"]
+    assert all(r["complete"] and not r["removed"] for r in swept)
+    assert all(r["removed"] for r in job.sweep(remove=True).collect()) and job.sweep().count() == 0
+    again = read_committed(spark, config.output_root, config.ledger_root, config.client_id)
+    assert again.count() == len(got.collect())
+    # what another process wrote is never removed
+    other = f"{config.output_root}/epoch=0/batch_id=9/write_id=other"
+    os.makedirs(other)
+    assert [r["removed"] for r in job.sweep(remove=True).collect()] == [False] and os.path.isdir(other)
 
 
 def test_ledger_progress_and_quarantine(spark, sf001, model):
     config, _ = stream_q.run_ingest(spark, sf001, log_path=segmented(spark, sf001), batch_bytes=1)
-    ledger = LedgerStore(spark, config.ledger_root)
+    ledger = LedgerStore(spark, config.ledger_root, config.client_id)
     got = ledger.current().where(F.col("client_id") == "ingest-hourly").collect()
     exp = [("ingest-hourly", t, p, max(r["offset"] for r in g), max(r["offset"] for r in g))
            for (t, p), g in group(model.scan("ingest-hourly"),
@@ -210,17 +225,16 @@ def short_log(sf01, tmp_path_factory):
 
 def test_hourly_layout_job_with_restarts(spark, short_log):
     from hourglass.operators.output_tree import output_hour_inventory, sweep_incomplete
-    from hourglass.streaming.ingest import read_committed_hourly
     model = LogModel(short_log)
-    stops = [(0, "written"), (1, "processed"), (3, "written")]
+    stops = [(0, "written"), (1, "marked"), (3, "written")]
     config, restarts = stream_q.run_ingest(spark, short_log, stops, layout="hourly",
                                            log_path=segmented(spark, short_log), batch_bytes=1)
     assert restarts == len(stops)
     got = read_committed_hourly(spark, config.output_root, config.ledger_root, config.client_id)
-    assert multiset(got.collect()) == multiset(expected_output(model))
+    assert multiset(got.drop("write_dir").collect()) == multiset(expected_output(model))
     # every stopped write is complete on disk but named by no commit
     swept = IngestJob(spark, config, lambda: None).sweep().collect()
-    assert {r["batch_id"] for r in swept} == {0, 1, 3}
+    assert len({r["write_id"] for r in swept}) == 3
     assert all(r["complete"] for r in swept)
     listing = _listing(spark, config.output_root)
     writes = sweep_incomplete(listing).collect()
@@ -263,3 +277,97 @@ def test_no_commit_past_an_unwritten_record(spark):
     highest, pending = stream_q.committable(marked)
     assert {r["partition"]: r["batch_max"] for r in highest.collect()} == {0: 1, 1: 5}
     assert {r["partition"]: r["pending"] for r in pending.collect()} == {0: 1, 2: 1}
+
+
+def test_a_lost_checkpoint_loses_and_repeats_nothing(spark, sf001, model, tmp_path):
+    """Stopped at every step, each time started with no checkpoint, on a log delivered out of order."""
+    log = str(tmp_path / "log")
+    read_table(spark, sf001, "log_records").repartition(4, F.xxhash64("offset")).write.parquet(log)
+    config = stream_q._ingest_config(spark, sf001, str(tmp_path))
+    waiting = list(STEPS)
+
+    def stop(batch_id, step):
+        if waiting and step == waiting[0] and batch_id > 0:
+            waiting.pop(0)
+            raise StopRequested(step)
+
+    def start():
+        IngestJob(spark, config, lambda: read_log_stream(spark, log, 1), stop,
+                  lambda: spark.read.parquet(log)).run_available()
+    for number in range(len(STEPS)):
+        with pytest.raises(StreamingQueryException):
+            start()
+        if number % 2:
+            config = replace(config, checkpoint_location=str(tmp_path / f"checkpoint-{number}"))
+        else:
+            shutil.rmtree(config.checkpoint_location)
+    start()
+    assert not waiting
+    got = read_committed(spark, config.output_root, config.ledger_root, config.client_id).collect()
+    assert multiset(got) == multiset(expected_output(model))
+    ledger = LedgerStore(spark, config.ledger_root, config.client_id)
+    assert ledger.dropped().agg(F.sum("rows")).first()[0] == len(
+        [r for r in model.distinct(model.scan("ingest-hourly"))
+         if r["event"] is not None and r["event"][0] not in model.routes("ingest-hourly")])
+
+
+def test_resume_from_the_offset_store(spark, sf001, tmp_path):
+    from hourglass.plans import ledger as ledger_q
+    work = str(tmp_path / "resumed")
+    got = stream_q.resume_ingest(spark, sf001, work).collect()
+    starts = {(r["topic"], r["partition"]): r["start_latest"] for r in
+              ledger_q.reset_out_of_range(spark, sf001).where("client_id = 'ingest-hourly'").collect()}
+    assert multiset(got) == multiset(
+        [r for r in expected_output(LogModel(sf001)) if r[4] >= (starts.get((r[2], r[3])) or 0)])
+    commits = LedgerStore(spark, f"{work}/ledger", "ingest-hourly").commits().count()
+    assert multiset(stream_q.resume_ingest(spark, sf001, work).collect()) == multiset(got)
+    assert LedgerStore(spark, f"{work}/ledger", "ingest-hourly").commits().count() == commits
+
+
+@pytest.mark.parametrize("policy, read", [("earliest", [10, 11, 12, 13, 50]), ("latest", [50]), ("fail", None)])
+def test_reset_policies(spark, tmp_path, policy, read):
+    """Partition 0 resumes below the retained log, partition 1 inside it."""
+    rows = [("t", 0, i) for i in range(10, 14)] + [("t", 1, 49), ("t", 1, 50)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long").select(
+        "*", F.lit("2026-03-02").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        F.lit(None).cast("binary").alias("key"), F.lit(b"\x02t\x00").alias("value"))
+    log.write.parquet(f"{tmp_path}/log")
+    config = IngestConfig("c", ["t"], 2, f"{tmp_path}/output", f"{tmp_path}/ledger", f"{tmp_path}/checkpoint",
+                          reset_policy=policy)
+    stored = spark.createDataFrame([("t", 0, 3), ("t", 1, 49)], "topic string, partition int, processed long")
+    job = IngestJob(spark, config, lambda: read_log_stream(spark, f"{tmp_path}/log"), log_table=lambda: log,
+                    stored=stored)
+    if read is None:
+        with pytest.raises(OutOfRange):
+            job.run_available()
+        assert not os.path.exists(config.output_root)
+        return
+    job.run_available()
+    got = read_committed(spark, config.output_root, config.ledger_root, "c").select("offset").collect()
+    assert sorted(r["offset"] for r in got) == read
+    skipped = {r["partition"]: r["skipped"] for r in job.ledger.starts().collect()}
+    assert skipped == {0: 4 if policy == "latest" else 0, 1: 0}
+
+
+def test_compaction_stopped_anywhere_keeps_every_record(spark, short_log):
+    config = stream_q.ingest_in_parts(spark, short_log, 3, layout="hourly")
+
+    def output():
+        return read_committed_hourly(spark, config.output_root, config.ledger_root, config.client_id)
+
+    def stop_at(wanted):
+        def stop(step):
+            if step == wanted:
+                raise StopRequested(step)
+        return stop
+    whole = multiset(expected_output(LogModel(short_log)))
+    assert multiset(output().drop("write_dir").collect()) == whole
+    for step in COMPACTION_STEPS:
+        with pytest.raises(StopRequested):
+            compact_hours(spark, config.output_root, config.ledger_root, config.client_id, stop_hook=stop_at(step))
+        assert multiset(output().drop("write_dir").collect()) == whole
+    rows = output().select("route", "hour", "write_dir").distinct().collect()
+    assert len(rows) == len({r["write_dir"] for r in rows}) == len({(r["route"], r["hour"]) for r in rows})
+    assert compact_hours(spark, config.output_root, config.ledger_root, config.client_id) == 0
+    left = [r["dir"] for r in IngestJob(spark, config, lambda: None).sweep().collect()]
+    assert all("/m" in d for d in left)  # only the merged write that the first stop left uncommitted
