@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.avro import FAILFAST, PERMISSIVE
 from hourglass.operators import routing as R
+from hourglass.operators import visitors
 from hourglass.sources.log import log_scan
 from hourglass.sources.settings import routes_of
 from hourglass.sources.tables import CONSUMER_SETTINGS, LOG_RECORDS, read_table
@@ -128,3 +129,19 @@ def latest_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     scan, routes = _scan_and_routes(spark, data_dir)
     routed = R.route_events(scan, routes, "payload").routed
     return R.latest_per_group(routed)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's sessions over all topics, with their page views, baskets and purchases."""
+    counted = {"page_views": "page-view-event", "baskets": "basket-event", "purchases": "purchase-event"}
+    return visitors.visitor_sessions(_routed_records(spark, data_dir, ["timestamp", "key"]), counted)
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the last ad impression that its visitor saw before it."""
+    records = _routed_records(spark, data_dir, ["timestamp", "key"]).select(
+        "route", "key", "timestamp", "topic", "partition", "offset")
+    return (visitors.last_before(records, "purchase-event", "ad-impression-event")
+            .select("topic", "partition", "offset", "key", F.col("timestamp").alias("purchased_at"),
+                    F.col("last.topic").alias("ad_topic"), F.col("last.partition").alias("ad_partition"),
+                    F.col("last.offset").alias("ad_offset"), F.col("last.timestamp").alias("shown_at")))

@@ -8,6 +8,7 @@ log where it lies.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from hourglass.functions.avro import PERMISSIVE
 from hourglass.operators import output_tree as O
 from hourglass.operators.ledger import advance_processed, ledger_scan
+from hourglass.operators.output_audit import audit_output, missing_records
 from hourglass.operators.routing import routed_events, routed_records
 from hourglass.schemas import LOG_SCHEMA
 from hourglass.session import new_work_dir
 from hourglass.sinks import files
-from hourglass.sinks.avro import payload_columns, read_avro, write_avro
-from hourglass.sinks.ledger_store import LedgerStore
+from hourglass.sinks.avro import payload_columns, positioned_schema, read_avro, write_avro, write_hourly_groups
+from hourglass.sinks.ledger_store import COMMIT, LedgerStore
 from hourglass.sources.log import log_scan, preview
 from hourglass.sources.settings import routes_of, settings_row, validate_settings
 from hourglass.sources.tables import (BATCH_BYTES, CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
-                                      OUT_LISTING, read_log_stream, read_table, table_path)
+                                      OUT_LISTING, WRITE_COMMITS, WRITE_FILES, WRITTEN_RECORDS, read_log_stream, read_table, table_path)
 from hourglass.streaming.compaction import compact_hours
 from hourglass.streaming.counts import current_route_counts, run_route_counts, run_stream_dedup
 from hourglass.streaming.ingest import (STEPS, IngestConfig, IngestJob, StopRequested, read_committed,
@@ -300,3 +302,42 @@ def reconcile_output(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce("incomplete_writes", F.lit(0)).cast("bigint")
                        .alias("incomplete_writes"),
                        status.alias("status"))
+
+
+BACKFILL_CLIENT = "ingest-backfill"
+
+
+def _backfill_tables(spark, data_dir) -> tuple:
+    """The backfill client's scan and routes, and its output tree, ledger and file contents."""
+    settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
+    scan = log_scan(read_table(spark, data_dir, LOG_RECORDS), settings, BACKFILL_CLIENT)
+    return (scan, routes_of(settings, BACKFILL_CLIENT),
+            *[read_table(spark, data_dir, t) for t in (WRITE_FILES, WRITE_COMMITS, WRITTEN_RECORDS)])
+
+
+def hourly_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is unfinished, lost, repeated or foreign in the backfill client's output."""
+    scan, routes, *output = _backfill_tables(spark, data_dir)
+    return audit_output(routed_records(scan, routes, ["timestamp"]), *output)
+
+
+def backfill_missing_output(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Write the records that the backfill client's completed writes lack; what was written, read back.
+
+    New writes go below ``work`` with a ledger of their own, which a further
+    call with the same ``work`` takes into account: it finds nothing to write.
+    """
+    work = work or new_work_dir(spark, "backfill")
+    output, ledger = f"{work}/output", LedgerStore(spark, f"{work}/ledger", BACKFILL_CLIENT)
+    scan, routes, *written = _backfill_tables(spark, data_dir)
+    position = ["topic", "partition", "offset"]
+    missing = missing_records(routed_records(scan, routes, []).select(*position), *written)
+    missing = missing.join(read_committed_hourly(spark, output, ledger.root, BACKFILL_CLIENT), position, "left_anti")
+    # Only the missing records' payloads are shuffled and decoded in full.
+    rows = routed_events(scan.join(missing, position, "left_semi"), routes, ["timestamp"])
+    rows = rows.select(*payload_columns(rows), *position, "route",
+                       F.date_format("timestamp", "yyyy/MM/dd/HH").alias("hour_path")).repartition("route", "hour_path")
+    write_id = "b" + uuid.uuid4().hex
+    if write_hourly_groups(rows, output, write_id, positioned_schema()):
+        ledger.put(-1, -1, write_id, [{"kind": COMMIT, "output_write": write_id}])
+    return read_committed_hourly(spark, output, ledger.root, BACKFILL_CLIENT).drop("write_dir")

@@ -15,6 +15,9 @@ OFFSET_WRITES = "offset_writes"
 OUT_LISTING = "out_listing"
 LEADER_CHANGES = "leader_changes"
 CONSUMER_SETTINGS = "consumer_settings"
+WRITE_FILES = "write_files"
+WRITE_COMMITS = "write_commits"
+WRITTEN_RECORDS = "written_records"
 
 # Bytes of new log segments that one micro-batch reads.
 BATCH_BYTES = 64 << 30
@@ -25,6 +28,7 @@ EARLIEST = -2
 _SCHEMAS = {
     LOG_RECORDS: LOG_SCHEMA,
     OUT_LISTING: LISTING_SCHEMA,
+    WRITE_FILES: LISTING_SCHEMA,
 }
 
 
