@@ -22,7 +22,7 @@ FETCHED = "fetched"
 PROCESSED = "processed"
 
 _PROCESSED_PATH = r"^(.*)/([^/]*)/([^/]*)/process/partition-([0-9]+)$"
-_FETCHED_PATH = r"^(.*)/([^/]*)/([^/]*)/partition-([0-9]+)$"
+_FETCHED_PATH = r"^(.*)/([^/]*)/((?!process/)[^/]*)/partition-([0-9]+)$"
 
 
 def _c(col: Column | str) -> Column:

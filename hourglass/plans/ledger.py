@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import ledger as G
 from hourglass.operators import routing as R
 from hourglass.session import new_work_dir
-from hourglass.sinks.ledger_store import PROCESSED, LedgerStore
+from hourglass.sinks.ledger_store import FETCHED, PROCESSED, LedgerStore
 from hourglass.sources.log import log_scan
 from hourglass.sources.settings import assignments, routes_of
 from hourglass.sources.tables import (CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
@@ -68,8 +68,22 @@ def quarantine_offset_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(side_table).select("txn_id", "node_path", "reason")
 
 
-def record_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.record_fetched(_writes(spark, data_dir))
+def record_fetched(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each partition's fetched offset, with its history, stored in a ledger below ``work``.
+
+    Every client gets one entry per partition: the last write, also where it
+    moved back.
+    """
+    work = work or new_work_dir(spark, "fetched-ledger")
+    G.record_fetched(_writes(spark, data_dir)).write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    entries: dict[str, list[dict]] = {}
+    for r in report.where(F.col("current").isNotNull()).collect():  # one row per client partition
+        entries.setdefault(r["client_id"], []).append(
+            {"kind": FETCHED, "topic": r["topic"], "partition": r["partition"], "offset": r["current"]})
+    for client_id, own in entries.items():
+        LedgerStore(spark, f"{work}/ledger", client_id).put(0, 0, "fetched", own)
+    return report
 
 
 def processed_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.avro import FAILFAST, PERMISSIVE
 from hourglass.operators import routing as R
 from hourglass.operators import visitors
+from hourglass.session import new_work_dir
 from hourglass.sources.log import log_scan
 from hourglass.sources.settings import routes_of
 from hourglass.sources.tables import CONSUMER_SETTINGS, LOG_RECORDS, read_table
@@ -55,11 +56,21 @@ def filter_event_type(spark: SparkSession, data_dir: str,
     return out.select("topic", "partition", "offset", "route")
 
 
-def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion client's scan fanned out to its routes."""
+def route_events(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The ingestion client's scan fanned out to its routes.
+
+    The log is decoded once; the routed rows and the count of dropped records
+    per unlisted type go to ``routed`` and ``dropped`` below ``work``.
+    """
+    work = work or new_work_dir(spark, "routes")
     scan, routes = _scan_and_routes(spark, data_dir)
-    return R.route_events(scan, routes, "payload").routed.select(
-        "route", "topic", "partition", "offset")
+    tagged = R.with_summary(scan, "payload").select("event_type", "topic", "partition", "offset")
+    route = R.route_of(F.col("event_type"), routes)
+    tagged.withColumn("route", route).where(F.col("event_type").isNotNull()).write.parquet(f"{work}/routed")
+    tagged = spark.read.parquet(f"{work}/routed")
+    (tagged.where(F.col("route").isNull()).groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
+     .write.parquet(f"{work}/dropped"))
+    return tagged.where(F.col("route").isNotNull()).select("route", "topic", "partition", "offset")
 
 
 def dropped_types(spark: SparkSession, data_dir: str) -> DataFrame:

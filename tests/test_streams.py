@@ -119,8 +119,11 @@ def test_avro_sink_round_trip(spark, sf001, model):
     assert multiset(got) == multiset(exp)
 
 
-def test_hourly_layout_and_skip_empty(spark, sf001, model):
-    got = tree_q.hourly_layout(spark, sf001).collect()
+def test_hourly_layout_and_skip_empty(spark, sf001, model, tmp_path):
+    got = tree_q.hourly_layout(spark, sf001, str(tmp_path)).collect()
+    # one write directory with its own marker in each hour directory
+    markers = list(tmp_path.glob("*/hourly/*/*/*/*/*/_SUCCESS"))
+    assert len(markers) == len({m.parent.parent for m in markers}) == len(got)
     exp = []
     for (route, hour), g in group(model.routed(), lambda r: (
             r["route"], r["timestamp"].replace(minute=0, second=0, microsecond=0))).items():
@@ -371,3 +374,15 @@ def test_compaction_stopped_anywhere_keeps_every_record(spark, short_log):
     assert compact_hours(spark, config.output_root, config.ledger_root, config.client_id) == 0
     left = [r["dir"] for r in IngestJob(spark, config, lambda: None).sweep().collect()]
     assert all("/m" in d for d in left)  # only the merged write that the first stop left uncommitted
+
+
+def test_routing_and_fetched_offsets_leave_their_records(spark, sf001, tmp_path):
+    from hourglass.plans import ledger as ledger_q
+    routing_q.route_events(spark, sf001, f"{tmp_path}/routes")
+    dropped = spark.read.parquet(f"{tmp_path}/routes/dropped").collect()
+    assert dropped and multiset(dropped) == multiset(routing_q.dropped_types(spark, sf001).collect())
+    report = ledger_q.record_fetched(spark, sf001, f"{tmp_path}/fetched").collect()
+    stored = [tuple(r) for client in {r["client_id"] for r in report} for r in LedgerStore(
+        spark, f"{tmp_path}/fetched/ledger", client).current().select("client_id", "topic", "partition", "fetched").collect()]
+    assert sorted(stored) == sorted((r["client_id"], r["topic"], r["partition"], r["current"]) for r in report
+                                    if r["current"] is not None)

@@ -163,3 +163,12 @@ def test_kafka_clients_without_positions_begin_at_the_earliest_record():
     assert kafka_options("b", {"t": [0]})["startingOffsets"] == "earliest"
     partly = kafka_options("b", {"t": [0, 1]}, {"t": {0: 5}})
     assert json.loads(partly["startingOffsets"]) == {"t": {"0": 5, "1": -2}}
+
+
+def test_a_process_segment_is_no_topic(spark):
+    paths = ["/x/process/partition-1", "/b/c/process/partition-1", "/b/c/t/process/partition-1", "/b/c/t/partition-1"]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, path string").orderBy("i")
+    got = [tuple(r) for r in rows.select(parse_node_path("path").alias("p")).select(
+        "p.parsed", "p.client_id", "p.topic", "p.kind").collect()]
+    assert got == [(False, None, None, None), (False, None, None, None), (True, "c", "t", "processed"),
+                   (True, "c", "t", "fetched")]
