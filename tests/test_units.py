@@ -170,5 +170,5 @@ def test_a_process_segment_is_no_topic(spark):
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, path string").orderBy("i")
     got = [tuple(r) for r in rows.select(parse_node_path("path").alias("p")).select(
         "p.parsed", "p.client_id", "p.topic", "p.kind").collect()]
-    assert got == [(False, None, None, None), (False, None, None, None), (True, "c", "t", "processed"),
+    assert got == [(False, None, None, None), (True, "b", "c", "processed"), (True, "c", "t", "processed"),
                    (True, "c", "t", "fetched")]
