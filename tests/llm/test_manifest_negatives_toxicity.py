@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hourglass.llm import hard_negatives, merkle, toxicity
 
 
@@ -143,3 +144,18 @@ def test_nearest_examples_equal_all_cosines():
         at = np.flatnonzero(vectors[i])
         _, near = examples.nearest(at, vectors[i, at], 10)
         assert np.allclose(near, np.sort(vectors @ vectors[i])[::-1][:10])
+
+
+def test_pipeline_stages_keep_the_columns_of_their_input(spark):
+    passage = " ".join(f"{w}{i}" for i in range(12) for w in CALM)
+    rows = [(1, passage, 7, "yes", None), (2, f"{passage}\n{passage[::-1]}", 8, "no", 5), (3, None, 9, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int, kept string, n_removed int")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.remove_repeated_lines):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        found = {r.doc_id: r for r in out.collect()}
+        assert {1, 2} <= set(found)
+        assert all((r.n_words, r.kept, r.n_removed) == rows[i - 1][2:] for i, r in found.items())
+        assert all(r.n_chars == len(r.text) for r in found.values() if r.text)
+    assert found[2].text == passage[::-1] and 3 in found
