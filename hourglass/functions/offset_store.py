@@ -69,7 +69,14 @@ def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _typed(v: Column, path: str, json_type: str, spark_type: str) -> Column:
+def json_object(doc: Column | str) -> Column:
+    """The text as a VARIANT if it is a JSON object, else null."""
+    v = F.try_parse_json(_c(doc))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
+def typed_field(v: Column, path: str, json_type: str, spark_type: str) -> Column:
+    """A field of a VARIANT if its JSON type is the given one, else null."""
     return F.when(_json_type(v, path) == json_type, F.try_variant_get(v, path, spark_type))
 
 
@@ -86,12 +93,12 @@ def parse_offset_doc(doc: Column | str) -> Column:
     return F.struct(
         is_object.alias("is_object"),
         F.coalesce(_json_type(obj, "$.offset").isNotNull(), F.lit(False)).alias("has_offset"),
-        _typed(obj, "$.consumer.id", "STRING", "string").alias("consumer_id"),
-        _typed(obj, "$.offset", "BIGINT", "bigint").alias("offset"),
-        _typed(obj, "$.partition", "BIGINT", "int").alias("partition"),
-        _typed(obj, "$.broker.host", "STRING", "string").alias("broker_host"),
-        _typed(obj, "$.broker.port", "BIGINT", "int").alias("broker_port"),
-        _typed(obj, "$.topic", "STRING", "string").alias("topic"))
+        typed_field(obj, "$.consumer.id", "STRING", "string").alias("consumer_id"),
+        typed_field(obj, "$.offset", "BIGINT", "bigint").alias("offset"),
+        typed_field(obj, "$.partition", "BIGINT", "int").alias("partition"),
+        typed_field(obj, "$.broker.host", "STRING", "string").alias("broker_host"),
+        typed_field(obj, "$.broker.port", "BIGINT", "int").alias("broker_port"),
+        typed_field(obj, "$.topic", "STRING", "string").alias("topic"))
 
 
 def offset_doc(client_id: Column | str, offset: Column | str, partition: Column | str,

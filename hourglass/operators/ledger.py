@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.offset_store import (FETCHED, PROCESSED, node_path, offset_doc,
                                               parse_node_path, parse_offset_doc)
 from hourglass.operators.common import offset_stats
+from hourglass.operators.ordered import BUCKET_BITS, bucket_of
 from hourglass.schemas import PARTITION, POSITION
 from hourglass.sources.log import assign_partitions, read_partitions
 
@@ -98,6 +99,33 @@ def processed_regressions(writes: DataFrame) -> DataFrame:
                     (F.col("previous") - F.col("offset")).alias("drop")))
 
 
+def store_history(writes: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
+    """Every write with its place in its node's history, the step in offsets and the time since the last write.
+
+    A node written very often is cut into buckets of transaction ids; each
+    bucket takes its predecessors' count, last usable offset and last time.
+    """
+    w = writes.select("txn_id", F.regexp_replace("node_path", r"/\z", "").alias("node"),
+                      parse_offset_doc("doc")["offset"].alias("offset"), "written_at",
+                      bucket_of("txn_id", bits).alias("_bucket"))
+    buckets = w.groupBy("node", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("written_at", "txn_id").alias("_at"),
+        F.max_by("offset", F.when(F.col("offset").isNotNull(), F.col("txn_id"))).alias("_offset"))
+    before = Window.partitionBy("node").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("node", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"),
+                             F.last("_at").over(before).alias("_at"),
+                             F.last("_offset", ignorenulls=True).over(before).alias("_offset"))
+    inside = Window.partitionBy("node", "_bucket").orderBy("txn_id")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    return (w.withColumn("_place", F.row_number().over(inside))
+            .withColumn("_last_offset", F.last("offset", ignorenulls=True).over(earlier))
+            .withColumn("_last_at", F.lag("written_at").over(inside))
+            .join(carried, ["node", "_bucket"])
+            .select("txn_id", "node", (F.col("_n") + F.col("_place")).alias("seq"), "offset", "written_at",
+                    (F.col("offset") - F.coalesce("_last_offset", "_offset")).alias("advance"),
+                    (F.unix_micros("written_at") - F.unix_micros(F.coalesce("_last_at", "_at"))).alias("gap_us")))
+
+
 def quarantine_offset_docs(writes: DataFrame) -> DataFrame:
     """Writes that cannot be trusted, with the first reason that applies."""
     w = parsed_writes(writes)

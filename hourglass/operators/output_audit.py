@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.operators.output_tree import write_directories
-from hourglass.schemas import POSITION
+from hourglass.schemas import PARTITION, POSITION
 
 _WRITE_OF_FILE = r"^(.*?/([^/]+)/hourly/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/[^/]+)/.+$"
 
@@ -31,6 +31,41 @@ def completed_writes(files: DataFrame, commits: DataFrame) -> DataFrame:
     return done.join(commits, "write_dir", "left_semi")
 
 
+def write_latency(log: DataFrame, files: DataFrame, commits: DataFrame, written: DataFrame) -> DataFrame:
+    """Per route and hour: completed writes, and how long after its last record the hour was complete.
+
+    A write counts from its first commit.  Records that the log no longer holds
+    tell no time; without any, ``last_record`` and ``latency_us`` are null.
+    """
+    done = (write_directories(files).where("complete").select(F.col("dir").alias("write_dir"), "route", "hour")
+            .join(commits.groupBy("write_dir").agg(F.min("committed_at").alias("committed_at")), "write_dir"))
+    last = (records_by_write(written).join(log.select(*POSITION, "timestamp"), POSITION)
+            .groupBy("write_dir").agg(F.max("timestamp").alias("last_record")))
+    return (done.join(last, "write_dir", "left")
+            .groupBy("route", F.try_to_timestamp("hour", F.lit("yyyy/MM/dd/HH")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("writes"), F.max("last_record").alias("last_record"),
+                 F.max("committed_at").alias("completed_at"))
+            .withColumn("latency_us", F.unix_micros("completed_at") - F.unix_micros("last_record")))
+
+
+def written_without_hole(log: DataFrame, expected: DataFrame) -> DataFrame:
+    """How far each partition of ``log`` is written: a restart after ``processed`` loses nothing.
+
+    ``expected`` holds distinct positions and whether each is ``held`` by a
+    completed write.  ``first_missing`` is the lowest that is not, ``processed``
+    the log's highest offset below it, ``already_written`` the expected records
+    above that are held all the same.
+    """
+    missing = expected.where(~F.col("held")).groupBy(*PARTITION).agg(F.min("offset").alias("first_missing"))
+    first = F.col("first_missing")
+    below = (log.select(*PARTITION, "offset").join(missing, PARTITION, "left").groupBy(*PARTITION, "first_missing")
+             .agg(F.max(F.when(first.isNull() | (F.col("offset") < first), F.col("offset"))).alias("processed")))
+    above = (expected.where("held").join(missing, PARTITION).where(F.col("offset") > first)
+             .groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("already_written")))
+    return below.join(above, PARTITION, "left").select(
+        *PARTITION, "processed", "first_missing", F.coalesce("already_written", F.lit(0)).alias("already_written"))
+
+
 def missing_records(expected: DataFrame, files: DataFrame, commits: DataFrame, written: DataFrame) -> DataFrame:
     """Expected records that no completed write holds."""
     held = records_by_write(written).join(completed_writes(files, commits), "write_dir", "left_semi")

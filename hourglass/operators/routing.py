@@ -13,6 +13,7 @@ so the deduplication shuffle carries a few narrow columns instead of payloads.
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,17 @@ def route_of(event_type: Column, routes: list[str]) -> Column:
     return F.when(event_type.isin(list(routes)), event_type)
 
 
+def misspelt_route_of(event_type: Column, routes: list[str]) -> Column:
+    """The first route that an event type names but for its spelling; null if it is a route as it stands.
+
+    Spaces around the type, the case of A to Z and '_' in place of '-' are forgiven.
+    """
+    def plain(name: Column) -> Column:
+        return F.translate(F.trim(name), string.ascii_uppercase + "_", string.ascii_lowercase + "-")
+    meant = F.coalesce(*[F.when(plain(event_type) == plain(F.lit(r)), F.lit(r)) for r in routes], F.lit(None))
+    return F.when(~event_type.isin(list(routes)), meant)
+
+
 def tag_event_type(df: DataFrame, payload_col: str = "value") -> DataFrame:
     """Tag each record with its payload's outer event type as ``route``."""
     return with_summary(df, payload_col).withColumnRenamed("event_type", "route").drop("items")
@@ -139,11 +151,11 @@ def unrouted_types(decoded: DataFrame, routes: list[str]) -> DataFrame:
                  F.count_distinct("topic").alias("topics")))
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
-    """One row per inner event: 1-based position, item type and message."""
-    return (events.select("topic", "partition", "offset", "route",
+def flatten_events(events: DataFrame, columns: list[str] = ()) -> DataFrame:
+    """One row per inner event: 1-based position, item type and message, after the record's ``columns``."""
+    return (events.select("topic", "partition", "offset", "route", *columns,
                           F.posexplode("events").alias("pos", "item"))
-            .select("topic", "partition", "offset", "route",
+            .select("topic", "partition", "offset", "route", *columns,
                     (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("item.eventType").alias("item_type"),
                     F.col("item.msg").alias("msg")))

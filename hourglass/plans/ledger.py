@@ -90,6 +90,11 @@ def processed_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.processed_regressions(_writes(spark, data_dir))
 
 
+def offset_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offset-store write in its node's order, to spot consumers that stall or rewind."""
+    return G.store_history(_writes(spark, data_dir))
+
+
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     assigned = assignments(_settings(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.avro import FAILFAST, PERMISSIVE
 from hourglass.operators import routing as R
-from hourglass.operators import visitors
+from hourglass.operators import sales, visitors
 from hourglass.session import new_work_dir
 from hourglass.sources.log import log_scan
 from hourglass.sources.settings import routes_of
@@ -156,3 +156,31 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("topic", "partition", "offset", "key", F.col("timestamp").alias("purchased_at"),
                     F.col("last.topic").alias("ad_topic"), F.col("last.partition").alias("ad_partition"),
                     F.col("last.offset").alias("ad_offset"), F.col("last.timestamp").alias("shown_at")))
+
+
+def _stored_items(spark, data_dir, routes, columns, prepare, path: str) -> DataFrame:
+    """What ``prepare`` makes of the items of some routes, written to ``path`` once and read back.
+
+    Records are routed before they are shuffled, so other routes' payloads stay where they are.
+    """
+    scan, listed = _scan_and_routes(spark, data_dir)
+    routes = [r for r in routes if r in listed]
+    wanted = R.with_summary(scan, "payload").where(F.col("event_type").isin(routes))
+    items = prepare(R.flatten_events(R.routed_events(wanted, routes, columns), columns))
+    items.write.parquet(path)
+    return spark.read.schema(items.schema).parquet(path)
+
+
+def daily_sales(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Payments and refunds per day and currency; items that tell no amount go to ``set_aside`` below ``work``."""
+    work = work or new_work_dir(spark, "sales")
+    items = _stored_items(spark, data_dir, [sales.PURCHASE], ["timestamp"], sales.sales_items, f"{work}/items")
+    items.where(~F.col("usable")).drop("usable", "day").write.parquet(f"{work}/set_aside")
+    return sales.daily_sales(items.where("usable"))
+
+
+def open_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every visitor's basket still holds at the log's end, to remind those who left without buying."""
+    steps = _stored_items(spark, data_dir, [sales.BASKET, sales.PURCHASE], ["timestamp", "key"], sales.basket_steps,
+                          f"{new_work_dir(spark, 'baskets')}/steps")
+    return sales.open_baskets(steps)

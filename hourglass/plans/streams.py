@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from hourglass.functions.avro import PERMISSIVE
 from hourglass.operators import output_tree as O
 from hourglass.operators.ledger import advance_processed, ledger_scan
-from hourglass.operators.output_audit import audit_output, missing_records
-from hourglass.operators.routing import routed_events, routed_records
-from hourglass.schemas import LOG_SCHEMA
+from hourglass.operators.output_audit import audit_output, missing_records, write_latency, written_without_hole
+from hourglass.operators.routing import (decode_payloads, distinct_positions, misspelt_route_of, routed_events,
+                                         routed_records, with_summary)
+from hourglass.schemas import LOG_SCHEMA, POSITION
 from hourglass.session import new_work_dir
 from hourglass.sinks import files
 from hourglass.sinks.avro import payload_columns, positioned_schema, read_avro, write_avro, write_hourly_groups
-from hourglass.sinks.ledger_store import COMMIT, LedgerStore
+from hourglass.sinks.ledger_store import COMMIT, FETCHED, PROCESSED, LedgerStore
 from hourglass.sources.log import log_scan, preview
 from hourglass.sources.settings import routes_of, settings_row, validate_settings
 from hourglass.sources.tables import (BATCH_BYTES, CONSUMER_SETTINGS, LOG_RECORDS, OFFSET_WRITES,
@@ -337,7 +338,57 @@ def backfill_missing_output(spark: SparkSession, data_dir: str, work: str | None
     rows = routed_events(scan.join(missing, position, "left_semi"), routes, ["timestamp"])
     rows = rows.select(*payload_columns(rows), *position, "route",
                        F.date_format("timestamp", "yyyy/MM/dd/HH").alias("hour_path")).repartition("route", "hour_path")
+    return _add_to_output(rows, output, ledger)
+
+
+def _add_to_output(rows: DataFrame, output: str, ledger: LedgerStore) -> DataFrame:
+    """Write ``rows`` as new hourly writes, commit them in ``ledger`` and read all of its output back."""
     write_id = "b" + uuid.uuid4().hex
     if write_hourly_groups(rows, output, write_id, positioned_schema()):
         ledger.put(-1, -1, write_id, [{"kind": COMMIT, "output_write": write_id}])
-    return read_committed_hourly(spark, output, ledger.root, BACKFILL_CLIENT).drop("write_dir")
+    return read_committed_hourly(rows.sparkSession, output, ledger.root, ledger.client_id).drop("write_dir")
+
+
+def recover_misspelt_types(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Write the records that ingestion dropped only for a misspelt event type to the route they meant.
+
+    Writes go below ``work``, where a further call finds nothing left to write.
+    The records keep their type as it was sent.
+    """
+    work = work or new_work_dir(spark, "recovered")
+    output, ledger = f"{work}/output", LedgerStore(spark, f"{work}/ledger", INGEST_CLIENT)
+    settings = read_table(spark, data_dir, CONSUMER_SETTINGS)
+    scan = log_scan(read_table(spark, data_dir, LOG_RECORDS), settings, INGEST_CLIENT)
+    route = misspelt_route_of(F.col("event_type"), routes_of(settings, INGEST_CLIENT))
+    meant = with_summary(scan, "payload").withColumn("route", route).where(F.col("route").isNotNull())
+    meant = meant.join(read_committed_hourly(spark, output, ledger.root, INGEST_CLIENT), POSITION, "left_anti")
+    rows = decode_payloads(distinct_positions(meant, ["payload", "timestamp", "route"]), "payload")
+    rows = rows.select("event.*", *POSITION, "route", F.date_format("timestamp", "yyyy/MM/dd/HH").alias("hour_path"))
+    return _add_to_output(rows.repartition("route", "hour_path"), output, ledger)
+
+
+def route_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its last record each route's hour was completely written by the backfill client."""
+    _, _, *output = _backfill_tables(spark, data_dir)
+    return write_latency(read_table(spark, data_dir, LOG_RECORDS), *output)
+
+
+def rebuild_offset_store(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Offsets for the backfill client, whose own are lost, from what its output holds without a hole.
+
+    They are stored in a ledger below ``work`` as both processed and fetched,
+    so that a job started from it writes everything that is missing.
+    """
+    work = work or new_work_dir(spark, "rebuilt-offsets")
+    scan, routes, *output = _backfill_tables(spark, data_dir)
+    expected = routed_records(scan, routes, []).select(*POSITION)
+    missing = missing_records(expected, *output).withColumn("missing", F.lit(True))
+    (expected.join(missing, POSITION, "left").select(*POSITION, F.col("missing").isNull().alias("held"))
+     .write.parquet(f"{work}/expected"))
+    written_without_hole(scan, spark.read.parquet(f"{work}/expected")).write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    known = report.where(F.col("processed").isNotNull()).collect()  # one row per partition
+    LedgerStore(spark, f"{work}/ledger", BACKFILL_CLIENT).put(0, 0, "rebuilt", [
+        {"kind": kind, "topic": r["topic"], "partition": r["partition"], "offset": r["processed"]}
+        for r in known for kind in (FETCHED, PROCESSED)])
+    return report
