@@ -109,7 +109,8 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
 
     What repeats within a task is counted there, and goes on once.  Fragments
     match 32 bits of a hash, and equal sets in different tasks count a shingle
-    once per task: numbers may be too high, never too low.
+    once per task: numbers may be too high, never too low.  A fragment returns
+    the counts of texts dealt together in one row, and these rows are summed.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +138,8 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
                 columns = (short(hashes[own]), np.bincount(owner[own], minlength=len(keys)).astype(np.uint32),
                            short(again[part_again == f]), local if f == 0 else np.zeros_like(local), keys)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f]), *(pa.array([c.tobytes()]) for c in columns)],
-                    ["fragment", "alone", "held", "again", "local", "keys"])
+                    [pa.array([f]), pa.array([set_key(keys)]), *(pa.array([c.tobytes()]) for c in columns)],
+                    ["fragment", "slice", "alone", "held", "again", "local", "keys"])
 
     def match(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -158,16 +159,26 @@ def with_neighbours(docs: DataFrame, text: str, words: int, percent: int, fragme
         several = np.minimum.reduceat(keys[order], starts) != np.maximum.reduceat(keys[order], starts)
         shared = np.empty(len(hashes), bool)
         shared[order] = np.repeat(several, np.diff(np.append(starts, len(hashes))))
-        found, at = [], 0
-        for key, owner, local in zip(names, owners, read("local", np.uint32)):
-            total = np.bincount(owner[shared[at:at + len(owner)]], minlength=len(key)) + local
+        counts, at = [], 0
+        for owner, local in zip(owners, read("local", np.uint32)):
+            total = np.bincount(owner[shared[at:at + len(owner)]], minlength=len(local)) + local
             at += len(owner)
-            found.append((key[total > 0], total[total > 0].astype(np.int64)))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["key", "shared"])
+            counts.append(total.astype(np.uint8 if total.max() < 256 else np.uint32).tobytes())
+        first = table["fragment"][0].as_py() == 0
+        return pa.table([table["slice"], pa.array([r["keys"] if first else None for r in rows], pa.binary()),
+                         pa.array(counts, pa.binary())], ["slice", "keys", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(next(k for k in table["keys"].to_pylist() if k is not None), np.int64)
+        total = np.zeros(len(keys), np.int64)
+        for counts in table["counts"].to_pylist():
+            total += np.frombuffer(counts, np.uint8 if len(counts) == len(keys) else np.uint32)
+        return pa.table([keys[total > 0], total[total > 0]], ["key", "shared"])
 
     dealt = docs.select(text).mapInArrow(
-        deal, "fragment long, alone binary, held binary, again binary, local binary, keys binary")
-    return (dealt.groupBy("fragment").applyInArrow(match, "key long, shared long")
+        deal, "fragment long, slice long, alone binary, held binary, again binary, local binary, keys binary")
+    return (dealt.groupBy("fragment").applyInArrow(match, "slice long, keys binary, counts binary")
+            .groupBy("slice").applyInArrow(add_up, "key long, shared long")
             .groupBy("key").agg(F.sum("shared").alias("shared")))
 
 
@@ -235,14 +246,14 @@ def rare_postings(sets: DataFrame, percent: int) -> DataFrame:
                 continue
             owner, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
             n = levels[hashes & (SLOTS - 1)]
-            weight = np.add.reduceat(n.astype(float), starts) / sizes
+            weight = (np.add.reduceat(n.astype(np.int64), starts) // sizes).astype(np.int32)
             order = np.lexsort((hashes, n, owner))
             rare = np.arange(len(hashes)) - starts[owner] < (sizes - shared_at_least(sizes, percent) + 1)[owner]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[order[rare]]), pa.array(keys[owner[rare]]), pa.array(weight[owner[rare]])],
                 ["hash", "key", "weight"])
 
-    postings = staged(sets.mapInArrow(pick, "hash long, key long, weight double"), "similar-texts")
+    postings = staged(sets.mapInArrow(pick, "hash long, key long, weight int"), "similar-texts")
     common = postings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     return postings.join(common, "hash", "left_semi")
 
@@ -358,7 +369,7 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         labelled = postings.join(labels, "key")
         # Shingles whose texts are still in different groups, and the group most of them are in.
-        typical = F.col("weight") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double")
+        typical = F.col("weight") if turn == 0 else F.hash("key", F.lit(turn))
         crowd = labelled.groupBy("hash", "label").agg(
             F.count("*").alias("n"), F.max(F.struct(typical.alias("rank"), "key")).alias("hub"))
         main = (crowd.groupBy("hash").agg(F.count("*").alias("groups"), F.max(
@@ -392,9 +403,15 @@ def group_similar(docs: DataFrame, text: str = "text", words: int = WORDS, perce
     least = F.least(F.ceil(size / 8), F.ceil(F.ceil(size * percent / 100) / 8))
     first = staged(known.where("key is not null").groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
                    .join(near, "key").where(F.col("shared") >= least).select("doc_id"), "similar-texts")
-    sets = staged(shingle_sets(docs.join(first, "doc_id", "left_semi"), text, words).dropDuplicates(["key"]),
-                  "similar-texts")
-    labels = group_sets(sets, percent)
+    # Short numbers stand for the sets' keys from here on: they take less room in every shuffle.
+    # Rows that share an id may bring equal sets, which are then joined like other similar ones.
+    chosen = docs.join(first.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    sets = staged(shingle_sets(chosen, text, words).select(F.monotonically_increasing_id().alias("key"), F.col("key").alias("name"),
+                                                           "size", "hashes"), "similar-texts")
+    names = sets.select("key", "name")
+    labels = (group_sets(sets.drop("name"), percent).join(names, "key")
+              .join(names.toDF("label", "label_name"), "label")
+              .groupBy(F.col("name").alias("key")).agg(F.min("label_name").alias("label")))
     grouped = staged(known.join(labels, "key", "left").select(
         "doc_id", "size", "key", F.coalesce("label", "key").alias("label")), "similar-texts")
     names = staged(grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id")),
