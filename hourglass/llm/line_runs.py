@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     A null or empty text stays as it is.
     """
     name = next(c for c in docs.columns if c.lower() == text.lower())
-    doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    doc = F.struct(F.col(key).alias("key"), F.hash(text).alias("text"))
     runs = staged(shortest_runs(docs.withColumn("doc", doc).select("doc", text), text, min_words), "line-runs")
     place = F.struct("doc", "start")
     first = staged(runs.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -97,7 +97,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     edited = F.when(F.col("_removed").isNull(), F.col(name)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     return (docs.select(*columns).join(removed, F.col(key).eqNullSafe(F.col("_key"))
-                                       & (F.xxhash64(text) == F.col("_text")), "left")
+                                       & (F.hash(text) == F.col("_text")), "left")
             .select(*[edited.alias(c) if c == name else c for c in columns],
                     F.when(F.col(name).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed")))
