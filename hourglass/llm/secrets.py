@@ -91,9 +91,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end in found)
-    found += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-              if not any(a < m.end() and m.start() < b for a, b in known) and looks_random(m[0])]
+    found.sort()
+    known, base = 0, len(found)
+    reach = 0  # end of what the fixed forms before the candidate cover
+    for m in CANDIDATE.finditer(text):
+        while known < base and found[known][0] < m.end():
+            reach = max(reach, found[known][2])
+            known += 1
+        if reach <= m.start() and looks_random(m[0]):
+            found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 
