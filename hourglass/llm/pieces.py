@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARK = "▁"
 UNIGRAM, MERGES = 1, 2  # the model types that can be rebuilt
 BYTE = 6  # the type of byte pieces
+# Words encoded at a time, and remembered: both bound a task's memory.
+ENCODED_WORDS = 4096
+KNOWN_WORDS = 200_000
 
 
 def read_model(data: bytes):
@@ -121,7 +124,10 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
                     state["text"][word.encode()] = back
             return list(map(packed, ids))
 
-        state["known"] = WordIds(encode)
+        def encode_all(words: list[str]) -> list[bytes]:
+            return [ids for at in range(0, len(words), ENCODED_WORDS) for ids in encode(words[at:at + ENCODED_WORDS])]
+
+        state["known"] = WordIds(encode_all, most_words=KNOWN_WORDS)
 
     def encode(batch: pa.RecordBatch) -> list:
         if not state:

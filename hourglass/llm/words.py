@@ -27,12 +27,13 @@ class WordIds:
     ``known`` may be a dictionary that outlives the task, for the next one to go on with.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], known: dict[bytes, bytes] | None = None):
-        self.encode, self.known = encode, {} if known is None else known
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], known: dict[bytes, bytes] | None = None,
+                 most_words: int = MOST_WORDS):
+        self.encode, self.known, self.most_words = encode, {} if known is None else known, most_words
 
     def learn(self, texts: list[list[bytes]]) -> None:
         new = list(set().union(*texts).difference(self.known))
-        if len(self.known) + len(new) > MOST_WORDS:
+        if len(self.known) + len(new) > self.most_words:
             self.known.clear()
             new = list(set().union(*texts))
         self.known.update(zip(new, self.encode([w.decode() for w in new])))
