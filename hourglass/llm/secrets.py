@@ -32,13 +32,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-# Character classes from narrow to wide, with the entropy (bits per character) that a
-# window of 20 random characters of the class exceeds and ordinary strings do not.
+# Character classes from narrow to wide, with the entropy (bits per character) that
+# 99 of 100 windows of 20 random characters of the class exceed.
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
-    (re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 3.2),
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.6),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
+    (re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 2.85),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.35),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.65),
 )
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"       # UUID
