@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows handed to Python code at a time: bounds a task's memory when texts are long.
 SLICE_BYTES = 8 << 20
+# Whether Spark removes the shuffle files of a query when it ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -70,8 +72,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back.
 
     Later steps read the files, so neither a second use nor a lost executor
-    repeats the work behind them.
+    repeats the work behind them, and the shuffles behind them are removed.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
