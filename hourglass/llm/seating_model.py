@@ -9,9 +9,11 @@ of the sweep before, and their predictive probabilities averaged.  All words
 that were not learned are one more word, with what the spellings of the learned
 ones leave.
 
-Counts are kept for every distinct pair of words of the corpus and joined with
-the pairs of the documents, so the model grows with its input and no task or
-driver ever holds it.
+A pair of words seen once has one table in every seating, so only pairs seen
+again are redrawn; the others follow from the counts of their words.  Texts are
+kept as slices of numbered words.  A slice asks fragments, cut by hash, for the
+counts of its words and pairs, and gets them back in the order it asked.  The
+model grows with its input and no task or driver ever holds it.
 """
 
 from __future__ import annotations
@@ -36,56 +38,143 @@ SEATINGS = 4
 # Customers beyond this many are seated in groups of a 32nd of those before them.
 ONE_BY_ONE = 64
 END = b""
-PAIR_ROWS = 10_000
+SLICE_BYTES = 16 << 20
+# Learned tokens for each fragment at most, unless there are more shuffle partitions anyway.
+FRAGMENT_TOKENS = 1 << 23
 
 
-def index_words(docs: DataFrame, text: str) -> DataFrame:
-    """The pairs of neighbouring words of all documents, one row per pair and batch of documents.
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of all values, lowest ones first: the mostly empty high ones then take no room once compressed."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
-    ``context`` and ``word``; ``n``: occurrences in documents to learn from;
-    ``docs`` and ``uses``: packed document ids with the count in each.  Every
-    text ends with one ``END`` and begins after one.
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
+
+
+def number_words(docs: DataFrame, text: str) -> DataFrame:
+    """Slices of documents: ``docs`` (ids), ``sizes`` (tokens), ``held`` (held out), ``names`` and ``codes``.
+
+    ``names`` are the slice's distinct words, frequent ones first, and ``codes``
+    the places there of all tokens.  Every text ends with one ``END``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             codes: dict[bytes, int] = {END: 0}
             parts = []
             for text_ in raw_texts(batch, text):
                 words = text_.lower().split()
-                for w in words:
-                    if w not in codes:
-                        codes[w] = len(codes)
+                for w in set(words).difference(codes):
+                    codes[w] = len(codes)
                 words.append(END)
-                parts.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
+                parts.append(np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
             if not parts:
                 continue
-            word = np.concatenate(parts)
-            before = np.append(0, word[:-1])
-            owner = np.repeat(np.arange(len(parts)), list(map(len, parts)))
-            pairs, pair = np.unique(before * len(codes) + word, return_inverse=True)
-            key, count = np.unique(pair * len(parts) + owner, return_counts=True)
-            owner, pair = key % len(parts), key // len(parts)
-            learn = ~np.array(batch.column("held_out").to_pylist(), bool)
-            learned = np.bincount(pair, count * learn[owner], minlength=len(pairs)).astype(np.int64)
-            ends = np.append(0, np.cumsum(np.bincount(pair, minlength=len(pairs))))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
-            names = pa.array(list(codes), pa.binary())
-
-            def packed(values: np.ndarray) -> pa.Array:
-                return pa.Array.from_buffers(pa.binary(), len(pairs), [
-                    None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
-
-            # A long word may stand in many pairs: few rows at a time keep a batch's words small.
-            columns = [pa.array(learned), packed(ids), packed(count.astype(np.uint32))]
-            for at in range(0, len(pairs), PAIR_ROWS):
-                own = pairs[at:at + PAIR_ROWS]
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(own // len(codes))), names.take(pa.array(own % len(codes))),
-                     *(c.slice(at, PAIR_ROWS) for c in columns)], ["context", "word", "n", "docs", "uses"])
+            tokens, names = np.concatenate(parts), list(codes)
+            order = np.argsort(-np.bincount(tokens, minlength=len(names)), kind="stable")
+            place = np.empty(len(names), np.uint32)
+            place[order] = np.arange(len(names))
+            row = (batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes(),
+                   np.fromiter(map(len, parts), np.int64, len(parts)).tobytes(),
+                   np.array(batch.column("held_out").to_pylist(), bool).tobytes(),
+                   b" ".join([names[i] for i in order]), planes(place[tokens]))
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in row],
+                                             ["docs", "sizes", "held", "names", "codes"])
 
     return docs.select("doc_id", text, "held_out").mapInArrow(
-        run, "context binary, word binary, n long, docs binary, uses binary")
+        run, "docs binary, sizes binary, held binary, names binary, codes binary")
+
+
+def word_key(word: bytes) -> int:
+    from xxhash import xxh3_64_intdigest
+    return xxh3_64_intdigest(word)
+
+
+def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    key = context * np.uint64(0x9E3779B97F4A7C15) + word
+    key ^= key >> np.uint64(32)
+    key *= np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(29))
+
+
+class Slice:
+    """A slice's tokens, each with the one before it, and the keys of its words."""
+
+    def __init__(self, row: dict):
+        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        self.learned = ~np.repeat(np.frombuffer(row["held"], bool), self.sizes)
+        self.names = row["names"].split(b" ")
+        self.keys = np.fromiter(map(word_key, self.names), np.uint64, len(self.names))
+        self.codes = from_planes(row["codes"], np.uint32).astype(np.int64)
+        end = self.names.index(END)
+        self.pairs = np.append(end, self.codes[:-1]) * len(self.names) + self.codes
+
+    def ends_of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of both words of each pair."""
+        return pairs // len(self.names), pairs % len(self.names)
+
+
+def dealt(keys: np.ndarray, fragments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys by fragment, ascending in each, and where the fragments begin and end in it."""
+    part = keys % np.uint64(fragments)
+    order = np.lexsort((keys, part))
+    return order, np.searchsorted(part[order], np.arange(fragments + 1))
+
+
+def learned_words(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n``, its occurrences in documents to learn from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = Slice(row)
+                n = np.bincount(own.codes[own.learned], minlength=len(own.names))
+                found = pa.array(np.flatnonzero(n))
+                yield pa.RecordBatch.from_arrays([pa.array(own.names, pa.binary()).take(found), pa.array(n).take(found)],
+                                                 ["word", "n"])
+
+    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def repeated_pairs(texts: DataFrame, fragments: int, crowded: np.ndarray) -> DataFrame:
+    """``context``, ``word`` (keys) and ``n`` of the pairs that were learned twice or more.
+
+    A fragment gets whole contexts, but for the ``crowded`` ones: theirs are
+    spread over all fragments by the word.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = Slice(row)
+                pairs, n = np.unique(own.pairs[own.learned], return_counts=True)
+                context, word = (own.keys[x] for x in own.ends_of(pairs))
+                part = np.where(np.isin(context, crowded), word, context) % np.uint64(fragments)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(fragments + 1))
+                for f in np.flatnonzero(np.diff(ends)):
+                    mine = order[ends[f]:ends[f + 1]]
+                    first = np.flatnonzero(np.append(True, np.diff(context[mine]) != 0))
+                    columns = (context[mine][first].tobytes(), planes(np.diff(np.append(first, len(mine))).astype(np.uint32)),
+                               word[mine].tobytes(), planes(n[mine].astype(np.uint32)))
+                    yield pa.RecordBatch.from_arrays([pa.array([f]), *(pa.array([c], pa.binary()) for c in columns)],
+                                                     ["fragment", "contexts", "runs", "words", "n"])
+
+    def count(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        context = np.concatenate([np.repeat(np.frombuffer(r["contexts"], np.uint64), from_planes(r["runs"], np.uint32))
+                                  for r in rows])
+        word = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
+        n = np.concatenate([from_planes(r["n"], np.uint32) for r in rows])
+        _, first, where = np.unique(pair_key(context, word), return_index=True, return_inverse=True)
+        total = np.bincount(where, n).astype(np.int64)
+        first, total = first[total > 1], total[total > 1]
+        return pa.table([context[first].view(np.int64), word[first].view(np.int64), total], ["context", "word", "n"])
+
+    return (texts.mapInArrow(deal, "fragment long, contexts binary, runs binary, words binary, n binary")
+            .groupBy("fragment").applyInArrow(count, "context long, word long, n long"))
 
 
 def trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,82 +245,184 @@ def read_columns(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return np.stack([batch.column(c).to_numpy() for c in each(name)], 1).astype(float)
 
 
-def seeded(words: list[bytes]) -> np.random.Generator:
+def seeded(keys: np.ndarray) -> np.random.Generator:
     """A generator that a repeated task seeds alike."""
-    return np.random.default_rng(zlib.crc32(b" ".join(words[:100])))
+    return np.random.default_rng(zlib.crc32(keys[:100].tobytes()))
 
 
-def seat_tables(seated: DataFrame, spelling: Spelling, root_tables: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """``word``, its learned occurrences ``total`` and its probabilities ``p0`` ... in the parent restaurant.
+def learn_spelling(words: DataFrame) -> Spelling:
+    """Trigram counts over the distinct learned words: at most 2**24 numbers."""
 
-    Also returns how many tables the parent has in each seating.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                codes, counts = np.unique(trigrams(batch.column("word").to_pylist())[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+
+    rows = words.select("word").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    return Spelling(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(float))
+
+
+def spelled_words(words: DataFrame, spelling: Spelling) -> DataFrame:
+    """``key``, ``n`` and ``spelled``, the probability of its spelling, of each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            if not words:
-                continue
-            guests, rng = read_columns(batch, "t"), seeded(words)
-            spelled = np.where(guests.any(1), spelling.words(words), 0.0)
-            tables = [draw_tables(g, (STRENGTH + DISCOUNT * n) * spelled, rng) for g, n in zip(guests.T, root_tables)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("total"), pa.array(spelled), *map(pa.array, guests.T.copy()),
-                 *map(pa.array, tables)], ["word", "total", "spelled", *each("t"), *each("r")])
+            names = batch.column("word").to_pylist()
+            if names:
+                keys = np.fromiter(map(word_key, names), np.uint64, len(names)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("n"), pa.array(spelling.words(names))],
+                                                 ["key", "n", "spelled"])
 
-    guests = seated.groupBy("word").agg(F.sum("n").alias("total"), *[F.sum(c).alias(c) for c in each("t")])
-    words = staged(guests.mapInArrow(run, "word binary, total long, spelled double, " + ", ".join(
-        f"{c} double" for c in each("t") + each("r"))), "seating-model")
-    known, *sums = [x or 0.0 for x in words.agg(*[F.sum(c) for c in ["spelled", *each("t"), *each("r")]]).first()]
-    spelled = F.when(F.col("total") > 0, F.col("spelled")).otherwise(max(1 - known, 1e-6))
-    p = [((F.col(t) - DISCOUNT * F.col(r) + (STRENGTH + DISCOUNT * tables) * spelled) / (STRENGTH + customers)).alias(p)
-         for t, r, p, customers, tables in zip(each("t"), each("r"), each("p"), sums, sums[SEATINGS:])]
-    return words.select("word", "total", *p), np.array(sums[SEATINGS:])
+    return words.mapInArrow(run, "key long, n long, spelled double")
 
 
-def with_restaurants(seated: DataFrame, words: DataFrame) -> DataFrame:
-    """``seated`` with the parent's probabilities and the ``customers`` and tables, ``c0`` ..., of each context."""
-    contexts = seated.groupBy("context").agg(
-        F.sum("n").alias("customers"), *[F.sum(t).alias(c) for t, c in zip(each("t"), each("c"))])
-    return seated.join(words, "word").join(contexts, "context")
+class Parent:
+    """Totals of the parent restaurant in each seating: customers, tables and what spellings leave to other words."""
 
+    def __init__(self, customers: np.ndarray, tables: np.ndarray, rest: float):
+        self.customers, self.tables, self.rest = customers, tables, rest
 
-def learn_spelling(words: DataFrame) -> Spelling:
-    """Trigram counts over the distinct learned words: at most 2**24 numbers."""
+    def probability(self, guests, tables, spelled, k: int):
+        return ((guests - DISCOUNT * tables + (STRENGTH + DISCOUNT * float(self.tables[k])) * spelled)
+                / (STRENGTH + float(self.customers[k])))
+
+
+def seat_parent(seated: DataFrame, words: DataFrame, root_tables: np.ndarray) -> tuple[DataFrame, Parent]:
+    """``words`` with ``g0`` ..., their customers in the parent restaurant, ``r0`` ..., the tables these take
+    there, and ``c0`` ..., the tables in the restaurant of the word as a context.
+
+    As many tokens follow a word as there are of it, so the pairs outside of
+    ``seated``, each with one table, are what its own leave of the count.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                codes, counts = np.unique(trigrams(batch.column("word").to_pylist())[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+                guests, rng = read_columns(batch, "g"), seeded(batch.column("key").to_numpy())
+                spelled = batch.column("spelled").to_numpy()
+                tables = [draw_tables(g, (STRENGTH + DISCOUNT * n) * spelled, rng) for g, n in zip(guests.T, root_tables)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("key", "n", "spelled", *each("g"), *each("c"))), *map(pa.array, tables)],
+                    ["key", "n", "spelled", *each("g"), *each("c"), *each("r")])
 
-    known = words.where("n > 0").select("word")
-    rows = known.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    return Spelling(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(float))
+    joined = words
+    for side, name in (("word", "g"), ("context", "c")):
+        sums = seated.groupBy(F.col(side).alias("key")).agg(
+            F.sum("n").alias("again"), *[F.sum(t).alias(c) for t, c in zip(each("t"), each(name))])
+        joined = joined.join(sums, "key", "left").select(*joined.columns, *[
+            (F.col("n") - F.coalesce("again", F.lit(0)) + F.coalesce(c, F.lit(0.0))).alias(c) for c in each(name)])
+    rooms = staged(joined.mapInArrow(run, "key long, n long, spelled double, " + ", ".join(
+        f"{c} double" for c in each("g") + each("c") + each("r"))), "seating-model")
+    known, *sums = [x or 0.0 for x in rooms.agg(*[F.sum(c) for c in ["spelled", *each("g"), *each("r")]]).first()]
+    return rooms, Parent(np.array(sums[:SEATINGS]), np.array(sums[SEATINGS:]), max(1 - known, 1e-6))
 
 
-def seat_pairs(pairs: DataFrame, spelling: Spelling, distinct: int) -> DataFrame:
-    """``context``, ``word``, ``total`` and ``p``, the log10 probability of the word after the context."""
+def seat_pairs(pairs: DataFrame, words: DataFrame, distinct: int) -> tuple[DataFrame, DataFrame, Parent]:
+    """The pairs with their tables ``t0`` ..., the words as ``seat_parent`` returns them, and the parent."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                n, rng = batch.column("n").to_numpy().astype(float), seeded(batch.column("word").to_pylist())
+                n, rng = batch.column("n").to_numpy().astype(float), seeded(batch.column("word").to_numpy())
                 pull = (STRENGTH + DISCOUNT * read_columns(batch, "c")) * read_columns(batch, "p")
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("context", "word", "n")),
                      *(pa.array(draw_tables(n, own, rng)) for own in pull.T)], ["context", "word", "n", *each("t")])
 
-    seated = pairs.select("*", *[F.col("n").cast("boolean").cast("double").alias(t) for t in each("t")])
-    words, tables = seat_tables(seated, spelling, np.full(SEATINGS, float(distinct)))
+    seated = pairs.select("*", *[F.lit(1.0).alias(t) for t in each("t")])
+    rooms, parent = seat_parent(seated, words, np.full(SEATINGS, float(distinct)))
     for _ in range(SWEEPS):
-        seated = staged(with_restaurants(seated, words).mapInArrow(
-            draw, "context binary, word binary, n long, " + ", ".join(f"{t} double" for t in each("t"))), "seating-model")
-        words, tables = seat_tables(seated, spelling, tables)
-    p = sum((F.col("n") - DISCOUNT * F.col(t) + (STRENGTH + DISCOUNT * F.col(c)) * F.col(p))
-            for t, c, p in zip(each("t"), each("c"), each("p"))) / (SEATINGS * (STRENGTH + F.col("customers")))
-    return with_restaurants(seated, words).select(
-        "context", "word", "total", F.log10(F.greatest(p, F.lit(1e-300))).alias("p"))
+        chance = [parent.probability(F.col(f"g{k}"), F.col(f"r{k}"), F.col("spelled"), k).alias(p)
+                  for k, p in enumerate(each("p"))]
+        seated = staged(
+            pairs.join(rooms.select(F.col("key").alias("context"), *each("c")), "context")
+            .join(rooms.select(F.col("key").alias("word"), *chance), "word")
+            .mapInArrow(draw, "context long, word long, n long, " + ", ".join(f"{t} double" for t in each("t"))),
+            "seating-model")
+        rooms, parent = seat_parent(seated, words, parent.tables)
+    return seated, rooms, parent
+
+
+COUNTS = ("n", *each("g"), *each("r"), *each("c"))
+
+
+def looked_up(texts: DataFrame, seated: DataFrame, rooms: DataFrame, parent: Parent, fragments: int) -> DataFrame:
+    """What each ``slice`` needs to know, by ``fragment``: of its words the ``COUNTS`` and ``spelled``, and
+    of its pairs ``seen``, their learned occurrences less the discount of their tables."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = Slice(row)
+                pairs, where = np.unique(own.pairs, return_inverse=True)
+                n = np.bincount(where, own.learned, minlength=len(pairs)).astype(np.uint32)
+                keys = pair_key(*(own.keys[x] for x in own.ends_of(pairs)))
+                (words, word_ends), (order, ends) = dealt(own.keys, fragments), dealt(keys, fragments)
+                for f in range(fragments):
+                    mine = order[ends[f]:ends[f + 1]]
+                    columns = (own.keys[words[word_ends[f]:word_ends[f + 1]]], keys[mine], n[mine])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([f]), pa.array([row["slice"]]), *(pa.array([planes(c)], pa.binary()) for c in columns)],
+                        ["fragment", "slice", "words", "pairs", "n"])
+
+    def pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pair_key(*(batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word")))
+            seen = batch.column("n").to_numpy() - DISCOUNT * read_columns(batch, "t").mean(1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((keys % np.uint64(fragments)).astype(np.int64)), pa.array(keys.view(np.int64)), pa.array(seen)],
+                ["fragment", "key", "spelled"])
+
+    def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.column("key").to_numpy().view(np.uint64) % np.uint64(fragments)
+            counts = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in COUNTS], 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.astype(np.int64)), batch.column("key"), batch.column("spelled"),
+                 pa.array([row.tobytes() for row in counts], pa.binary())], ["fragment", "key", "spelled", "counts"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, value = known["key"].to_numpy().view(np.uint64), known["spelled"].to_numpy()
+        is_word = known["counts"].is_valid().to_numpy()
+        counts = np.frombuffer(b"".join(known["counts"].drop_null().to_pylist()), np.int64).reshape(-1, len(COUNTS))
+        counts = np.append(counts, np.zeros((1, len(COUNTS)), np.int64), 0)
+        # The last entry of each table stands for what is not in it.
+        word_keys, spelled = keys[is_word], np.append(value[is_word], parent.rest)
+        pair_keys, seen = keys[~is_word], value[~is_word]
+        by_word, by_pair = np.argsort(word_keys), np.argsort(pair_keys)
+
+        def places(wanted: np.ndarray, table: np.ndarray, order: np.ndarray) -> np.ndarray:
+            if not len(table):
+                return np.full(len(wanted), -1)
+            at = order[np.searchsorted(table, wanted, sorter=order).clip(max=len(table) - 1)]
+            return np.where(table[at] == wanted, at, -1)
+
+        rows = asked.to_pylist()
+        pairs = [from_planes(r["pairs"], np.uint64) for r in rows]
+        n = np.concatenate([from_planes(r["n"], np.uint32) for r in rows])
+        # A pair learned anywhere but not in the table was learned once.
+        once = np.unique(np.concatenate(pairs)[n > 0])
+        out = []
+        for r, own in zip(rows, pairs):
+            at = places(own, pair_keys, by_pair)
+            learned = places(own, once, np.arange(len(once))) >= 0
+            own_seen = np.where(at >= 0, np.append(seen, 0.0)[at], np.where(learned, 1 - DISCOUNT, 0.0))
+            at = places(from_planes(r["words"], np.uint64), word_keys, by_word)
+            out.append((b"".join(planes(c) for c in counts[at].T), planes(spelled[at]), planes(own_seen.astype(np.float32))))
+        return pa.table([asked["slice"], asked["fragment"], *(pa.array(c, pa.binary()) for c in zip(*out))],
+                        ["slice", "fragment", "counts", "spelled", "seen"])
+
+    known = (rooms.mapInArrow(word_rows, "fragment long, key long, spelled double, counts binary")
+             .unionByName(seated.mapInArrow(pair_rows, "fragment long, key long, spelled double"), allowMissingColumns=True))
+    return (texts.mapInArrow(ask, "fragment long, slice long, words binary, pairs binary, n binary").groupBy("fragment")
+            .cogroup(known.groupBy("fragment")).applyInArrow(
+                lambda asked, known: answer(asked, known) if asked.num_rows else NO_ANSWER,
+                "slice long, fragment long, counts binary, spelled binary, seen binary"))
+
+
+NO_ANSWER = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())],
+                     ["slice", "fragment", "counts", "spelled", "seen"])
 
 
 def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -247,39 +438,49 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), text, F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    index = staged(index_words(docs, text), "seating-model")
-    pairs = staged(index.groupBy("context", "word").agg(F.sum("n").alias("n")), "seating-model")
-    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n")), "seating-model")
-    spelling = learn_spelling(words)
-    tokens, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    texts = staged(number_words(docs, text).withColumn("slice", F.monotonically_increasing_id()), "seating-model")
+    named = staged(learned_words(texts), "seating-model")
+    tokens, distinct = named.agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            ids, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            values = np.concatenate([p[1] for p in parts], 1)
-            return ids, np.stack([np.bincount(where, v, minlength=len(ids)) for v in values])
-
-        for batch in batches:
-            times = np.frombuffer(b"".join(batch.column("uses").to_pylist()), np.uint32).astype(np.int64)
-            ids = np.frombuffer(b"".join(batch.column("docs").to_pylist()), np.int64)
-            row = np.repeat(np.arange(batch.num_rows), np.fromiter(map(len, batch.column("uses").to_pylist()), int) // 4)
-            n, p = batch.column("total").to_numpy()[row], batch.column("p").to_numpy()[row]
-            parts.append((ids, np.stack([
-                times, times * (n > 0), times * np.log10((n + 1) / (tokens + distinct + 1)), times * p])))
-            if len(parts) > 1 and sum(len(x) for x, _ in parts[1:]) > 2 * max(len(parts[0][0]), 500_000):
-                parts = [merged()]
-        if parts:
-            ids, values = merged()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), *(pa.array(v.astype(np.int64)) for v in values[:2]), *map(pa.array, values[2:])],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    predicted = staged(seat_pairs(pairs, spelling, distinct), "seating-model")
-    sums = ("n_tokens", "n_known", "base_score", "score")
-    return (index.select("context", "word", "docs", "uses").join(predicted, ["context", "word"])
-            .mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
+    words = staged(spelled_words(named, learn_spelling(named)), "seating-model")
+    fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tokens // FRAGMENT_TOKENS))
+    # Fewer contexts than there are fragments.
+    crowded = words.where(F.col("n") > tokens / fragments).select("key").toPandas()["key"].to_numpy(np.int64)
+    pairs = staged(repeated_pairs(texts, fragments, crowded.view(np.uint64)), "seating-model")
+    seated, rooms, parent = seat_pairs(pairs, words, distinct)
+    answers = staged(looked_up(texts, seated, rooms, parent, fragments), "seating-model")
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        row, found = rows.to_pylist()[0], found.sort_by("fragment").to_pylist()
+        own = Slice(row)
+        pairs, where = np.unique(own.pairs, return_inverse=True)
+        context, word = own.ends_of(pairs)
+
+        def in_order(values: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+            out = np.concatenate(values)
+            back = np.empty_like(out)
+            back[dealt(keys, fragments)[0]] = out
+            return back
+
+        counts = in_order([np.stack([from_planes(x, np.int64) for x in np.split(
+            np.frombuffer(r["counts"], np.uint8), len(COUNTS))], 1) for r in found], own.keys)
+        n, guests, tables, inside = np.split(counts, [1, 1 + SEATINGS, 1 + 2 * SEATINGS], 1)
+        n = n[:, 0]
+        spelled = in_order([from_planes(r["spelled"], np.float64) for r in found], own.keys)
+        p = in_order([from_planes(r["seen"], np.float32) for r in found],
+                     pair_key(own.keys[context], own.keys[word])).astype(float)
+        for k in range(SEATINGS):
+            above = parent.probability(guests[:, k], tables[:, k], spelled, k)
+            p += (STRENGTH + DISCOUNT * inside[:, k])[context] * above[word] / SEATINGS
+        p = np.log10(np.maximum(p / (STRENGTH + n[context]), 1e-300))
+        starts = np.cumsum(own.sizes) - own.sizes
+        base = np.log10((n + 1) / (tokens + distinct + 1))
+        return pa.table([np.frombuffer(row["docs"], np.int64), own.sizes,
+                         np.add.reduceat((n > 0).astype(np.int64)[own.codes], starts),
+                         np.add.reduceat(base[own.codes], starts), np.add.reduceat(p[where], starts)],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return (texts.groupBy("slice").cogroup(answers.groupBy("slice"))
+            .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
