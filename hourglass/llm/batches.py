@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hourglass.session import new_work_dir
+from hourglass.sinks.files import note_written, remove_own
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,4 +83,13 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    note_written(spark, path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.staged_in = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of staged tables that nothing reads any more."""
+    for table in tables:
+        remove_own(table.sparkSession, table.staged_in)

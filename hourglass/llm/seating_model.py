@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.batches import raw_texts, slices, staged
+from hourglass.llm.batches import discard, raw_texts, slices, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,7 +38,7 @@ SEATINGS = 4
 # Customers beyond this many are seated in groups of a 32nd of those before them.
 ONE_BY_ONE = 64
 END = b""
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # Learned tokens for each fragment at most, unless there are more shuffle partitions anyway.
 FRAGMENT_TOKENS = 1 << 23
 
@@ -116,6 +116,13 @@ class Slice:
         return pairs // len(self.names), pairs % len(self.names)
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, with no more than one in memory beside its batch."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def dealt(keys: np.ndarray, fragments: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts keys by fragment, ascending in each, and where the fragments begin and end in it."""
     part = keys % np.uint64(fragments)
@@ -127,13 +134,12 @@ def learned_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n``, its occurrences in documents to learn from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = Slice(row)
-                n = np.bincount(own.codes[own.learned], minlength=len(own.names))
-                found = pa.array(np.flatnonzero(n))
-                yield pa.RecordBatch.from_arrays([pa.array(own.names, pa.binary()).take(found), pa.array(n).take(found)],
-                                                 ["word", "n"])
+        for row in one_by_one(batches):
+            own = Slice(row)
+            n = np.bincount(own.codes[own.learned], minlength=len(own.names))
+            found = pa.array(np.flatnonzero(n))
+            yield pa.RecordBatch.from_arrays([pa.array(own.names, pa.binary()).take(found), pa.array(n).take(found)],
+                                             ["word", "n"])
 
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -146,21 +152,20 @@ def repeated_pairs(texts: DataFrame, fragments: int, crowded: np.ndarray) -> Dat
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = Slice(row)
-                pairs, n = np.unique(own.pairs[own.learned], return_counts=True)
-                context, word = (own.keys[x] for x in own.ends_of(pairs))
-                part = np.where(np.isin(context, crowded), word, context) % np.uint64(fragments)
-                order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(fragments + 1))
-                for f in np.flatnonzero(np.diff(ends)):
-                    mine = order[ends[f]:ends[f + 1]]
-                    first = np.flatnonzero(np.append(True, np.diff(context[mine]) != 0))
-                    columns = (context[mine][first].tobytes(), planes(np.diff(np.append(first, len(mine))).astype(np.uint32)),
-                               word[mine].tobytes(), planes(n[mine].astype(np.uint32)))
-                    yield pa.RecordBatch.from_arrays([pa.array([f]), *(pa.array([c], pa.binary()) for c in columns)],
-                                                     ["fragment", "contexts", "runs", "words", "n"])
+        for row in one_by_one(batches):
+            own = Slice(row)
+            pairs, n = np.unique(own.pairs[own.learned], return_counts=True)
+            context, word = (own.keys[x] for x in own.ends_of(pairs))
+            part = np.where(np.isin(context, crowded), word, context) % np.uint64(fragments)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(fragments + 1))
+            for f in np.flatnonzero(np.diff(ends)):
+                mine = order[ends[f]:ends[f + 1]]
+                first = np.flatnonzero(np.append(True, np.diff(context[mine]) != 0))
+                columns = (context[mine][first].tobytes(), planes(np.diff(np.append(first, len(mine))).astype(np.uint32)),
+                           word[mine].tobytes(), planes(n[mine].astype(np.uint32)))
+                yield pa.RecordBatch.from_arrays([pa.array([f]), *(pa.array([c], pa.binary()) for c in columns)],
+                                                 ["fragment", "contexts", "runs", "words", "n"])
 
     def count(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -332,7 +337,8 @@ def seat_pairs(pairs: DataFrame, words: DataFrame, distinct: int) -> tuple[DataF
 
     seated = pairs.select("*", *[F.lit(1.0).alias(t) for t in each("t")])
     rooms, parent = seat_parent(seated, words, np.full(SEATINGS, float(distinct)))
-    for _ in range(SWEEPS):
+    for sweep in range(SWEEPS):
+        before = [rooms, seated][:1 + (sweep > 0)]
         chance = [parent.probability(F.col(f"g{k}"), F.col(f"r{k}"), F.col("spelled"), k).alias(p)
                   for k, p in enumerate(each("p"))]
         seated = staged(
@@ -341,6 +347,7 @@ def seat_pairs(pairs: DataFrame, words: DataFrame, distinct: int) -> tuple[DataF
             .mapInArrow(draw, "context long, word long, n long, " + ", ".join(f"{t} double" for t in each("t"))),
             "seating-model")
         rooms, parent = seat_parent(seated, words, parent.tables)
+        discard(*before)
     return seated, rooms, parent
 
 
@@ -352,19 +359,18 @@ def looked_up(texts: DataFrame, seated: DataFrame, rooms: DataFrame, parent: Par
     of its pairs ``seen``, their learned occurrences less the discount of their tables."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = Slice(row)
-                pairs, where = np.unique(own.pairs, return_inverse=True)
-                n = np.bincount(where, own.learned, minlength=len(pairs)).astype(np.uint32)
-                keys = pair_key(*(own.keys[x] for x in own.ends_of(pairs)))
-                (words, word_ends), (order, ends) = dealt(own.keys, fragments), dealt(keys, fragments)
-                for f in range(fragments):
-                    mine = order[ends[f]:ends[f + 1]]
-                    columns = (own.keys[words[word_ends[f]:word_ends[f + 1]]], keys[mine], n[mine])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([f]), pa.array([row["slice"]]), *(pa.array([planes(c)], pa.binary()) for c in columns)],
-                        ["fragment", "slice", "words", "pairs", "n"])
+        for row in one_by_one(batches):
+            own = Slice(row)
+            pairs, where = np.unique(own.pairs, return_inverse=True)
+            n = np.bincount(where, own.learned, minlength=len(pairs)).astype(np.uint32)
+            keys = pair_key(*(own.keys[x] for x in own.ends_of(pairs)))
+            (words, word_ends), (order, ends) = dealt(own.keys, fragments), dealt(keys, fragments)
+            for f in range(fragments):
+                mine = order[ends[f]:ends[f + 1]]
+                columns = (own.keys[words[word_ends[f]:word_ends[f + 1]]], keys[mine], n[mine])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f]), pa.array([row["slice"]]), *(pa.array([planes(c)], pa.binary()) for c in columns)],
+                    ["fragment", "slice", "words", "pairs", "n"])
 
     def pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -443,12 +449,15 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     tokens, distinct = named.agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
     words = staged(spelled_words(named, learn_spelling(named)), "seating-model")
+    discard(named)
     fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tokens // FRAGMENT_TOKENS))
     # Fewer contexts than there are fragments.
     crowded = words.where(F.col("n") > tokens / fragments).select("key").toPandas()["key"].to_numpy(np.int64)
     pairs = staged(repeated_pairs(texts, fragments, crowded.view(np.uint64)), "seating-model")
     seated, rooms, parent = seat_pairs(pairs, words, distinct)
+    discard(pairs, words)
     answers = staged(looked_up(texts, seated, rooms, parent, fragments), "seating-model")
+    discard(seated, rooms)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         row, found = rows.to_pylist()[0], found.sort_by("fragment").to_pylist()
