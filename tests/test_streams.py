@@ -352,6 +352,15 @@ def test_reset_policies(spark, tmp_path, policy, read):
     assert skipped == {0: 4 if policy == "latest" else 0, 1: 0}
 
 
+def test_resuming_leaves_records_where_they_are(spark, tmp_path):
+    """The positions to resume from go to the records, which a join by partition would shuffle into few tasks."""
+    os.makedirs(f"{tmp_path}/log")
+    config = IngestConfig("c", ["t"], 2, f"{tmp_path}/output", f"{tmp_path}/ledger", f"{tmp_path}/checkpoint")
+    stored = spark.createDataFrame([("t", 0, 3)], "topic string, partition int, processed long")
+    job = IngestJob(spark, config, lambda: read_log_stream(spark, f"{tmp_path}/log"), stored=stored)
+    assert "strategy=broadcast" in job._source()._jdf.queryExecution().analyzed().toString()
+
+
 def test_compaction_stopped_anywhere_keeps_every_record(spark, short_log):
     config = stream_q.ingest_in_parts(spark, short_log, 3, layout="hourly")
 
